@@ -42,6 +42,12 @@ def ts_lit(value: str | datetime) -> Column:
     return F.lit(parse_ts(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clock(as_of: str | datetime | Column) -> Column:
+    """The moment a rule is evaluated at: a literal, or a per-row column such
+    as a command's own time."""
+    return as_of if isinstance(as_of, Column) else ts_lit(as_of)
+
+
 def days_before(as_of: str | datetime, days: float) -> Column:
     """``as_of`` minus a number of days, keeping the time of day."""
     return ts_lit(parse_ts(as_of) - timedelta(days=days))

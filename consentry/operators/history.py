@@ -130,3 +130,125 @@ def distinct_in_lookback(rows: DataFrame, key: str, other: str, ts: str, row_id:
     probes = base.select("key", "at", F.col("rid").alias("tb"), F.col("rid").alias("probe_id"))
     totals = prefix_weights(starts.unionByName(ends), probes)
     return totals.select(F.col("probe_id").alias(row_id), F.col("total").cast("long").alias("count"))
+
+
+# ---------------------------------------------------------------- running top-k state
+#
+# Scoring a feed of new submissions counts, for every command, history rows
+# inside a look-back with *no upper bound*, where history is the stored rows
+# plus the earlier commands (by command_seq) of the same key.  Command times
+# are not monotone in command_seq (late arrivals), so this is a
+# two-dimensional count.  Every count in the risk formula is capped, and a
+# capped count of "members whose latest time is >= x" is answered exactly by
+# the k members with the latest times: if k or more qualify, all k of the
+# latest do.  The state per key is therefore at most k (member, time) pairs,
+# and it merges associatively, which lets the feed be cut into blocks of
+# command_seq.
+
+SEED_BLOCK = -1
+DEFAULT_BLOCK_SEQS = 1_000_000
+
+
+def latest_members(events: DataFrame, k: int, distinct_members: bool = True) -> DataFrame:
+    """Per (key, block): the k members with the latest ``at`` (each member at
+    its latest time).  ``events``: (key, block, member, at).
+
+    The row_number filter is planned as a partial window group limit before
+    the shuffle, so a hot key sends at most k rows per input partition.
+    """
+    rows = events
+    if distinct_members:
+        rows = rows.groupBy("key", "block", "member").agg(F.max("at").alias("at"))
+    w = Window.partitionBy("key", "block").orderBy(F.desc("at"), F.desc("member"))
+    return (rows.select("key", "block", "member", "at")
+            .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r"))
+
+
+def seed_counts(seed: DataFrame, probes: DataFrame, k: int, lookback_micros: int,
+                distinct_members: bool = True) -> DataFrame:
+    """For probes (key, seq, at): min(k, number of seed members with latest
+    time >= at - lookback).  ``seed`` is (key, member, at) history that
+    precedes every probe.  Returns (seq, count)."""
+    top = latest_members(seed.withColumn("block", F.lit(SEED_BLOCK)), k, distinct_members)
+    hits = (probes.select("key", "seq", "at").join(
+        top.select("key", F.col("at").alias("_seen")), "key", "left")
+        .groupBy("seq").agg(F.count_if(F.col("_seen") >= F.col("at") - F.lit(lookback_micros))
+                            .alias("count")))
+    return hits.select("seq", F.col("count").cast("long").alias("count"))
+
+
+_STATE_SCHEMA = "key long, block long, member long, at long"
+_COUNT_SCHEMA = "seq long, count long"
+
+
+def _prior_states(k: int):
+    """Per key: for every command block, the top-k state of everything before it."""
+
+    def run(pdf):
+        import pandas as pd
+        pdf = pdf.sort_values(["block", "at"], kind="stable")
+        state: dict[int, int] = {}
+        out = []
+        for block, part in pdf.groupby("block", sort=True):
+            if block != SEED_BLOCK:
+                key = int(part["key"].iat[0])
+                out.extend((key, int(block), m, a) for m, a in state.items())
+            for m, a in zip(part["member"].tolist(), part["at"].tolist()):
+                if a > state.get(m, a - 1):
+                    state[m] = a
+            if len(state) > k:
+                keep = sorted(state.items(), key=lambda kv: (kv[1], kv[0]), reverse=True)[:k]
+                state = dict(keep)
+        return pd.DataFrame(out, columns=["key", "block", "member", "at"], dtype="int64")
+
+    return run
+
+
+def _block_scan(k: int, lookback_micros: int):
+    """One (key, block): walk the commands in seq order from the prior state."""
+
+    def run(commands, prior):
+        import pandas as pd
+        state = dict(zip(prior["member"].tolist(), prior["at"].tolist()))
+        commands = commands.sort_values("seq", kind="stable")
+        seqs, counts = [], []
+        for seq, m, a in zip(commands["seq"].tolist(), commands["member"].tolist(),
+                             commands["at"].tolist()):
+            floor = a - lookback_micros
+            seqs.append(seq)
+            counts.append(min(k, sum(1 for v in state.values() if v >= floor)))
+            if a > state.get(m, a - 1):
+                state[m] = a
+                if len(state) > k:
+                    state.pop(min(state, key=lambda x: (state[x], x)))
+        return pd.DataFrame({"seq": seqs, "count": counts}, dtype="int64")
+
+    return run
+
+
+def running_counts(seed: DataFrame, commands: DataFrame, k: int, lookback_micros: int,
+                   block_seqs: int = DEFAULT_BLOCK_SEQS,
+                   distinct_members: bool = True) -> DataFrame:
+    """For every command (key, seq, member, at): min(k, number of distinct
+    members whose latest time among ``seed`` and the key's commands with a
+    smaller seq is >= at - lookback).  Returns (seq, count).
+
+    ``seed`` (key, member, at) precedes every command.  Commands are cut into
+    blocks of ``block_seqs`` sequence numbers; each (key, block) is scanned
+    in seq order from the merged state of the seed and earlier blocks, so
+    no task holds more than one block of one key.
+    """
+    cmds = commands.select("key", "seq", "member", "at",
+                           F.floor(F.col("seq") / F.lit(block_seqs)).cast("long").alias("block"))
+    summaries = latest_members(
+        seed.select("key", "member", "at", F.lit(SEED_BLOCK).cast("long").alias("block"))
+        .unionByName(cmds.select("key", "member", "at", "block")), k, distinct_members)
+    # Only keys that have commands need a prior state.
+    wanted = cmds.select("key").distinct()
+    summaries = summaries.join(wanted, "key", "left_semi")
+    # A block with no state before it still needs an (empty) prior group.
+    priors = summaries.groupBy("key").applyInPandas(_prior_states(k), _STATE_SCHEMA)
+    scan = _block_scan(k, lookback_micros)
+    return (cmds.groupBy("key", "block")
+            .cogroup(priors.groupBy("key", "block"))
+            .applyInPandas(scan, _COUNT_SCHEMA))

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consentry.functions.columns import AS_OF, days_before, parse_ts, ts_lit
+from consentry.functions.columns import AS_OF, clock, days_before, parse_ts
 from consentry.operators.history import count_in_lookback, distinct_in_lookback
 from consentry.sources.registry import Registry, registry_job
 
@@ -67,7 +67,7 @@ def latest_consents(consents: DataFrame, entity_type: str | None = None) -> Data
 
 def effective_status(status: Column, expiry: Column, as_of: str) -> Column:
     """Stored status, except GRANTED past its expiry reads EXPIRED."""
-    lapsed = (status == "GRANTED") & expiry.isNotNull() & (expiry < ts_lit(as_of))
+    lapsed = (status == "GRANTED") & expiry.isNotNull() & (expiry < clock(as_of))
     return F.when(lapsed, F.lit("EXPIRED")).otherwise(status)
 
 
@@ -226,7 +226,7 @@ def authorization_verdict(status: Column, expiry: Column, found: Column, as_of:
     """NOT_FOUND, the status when not ACTIVE, EXPIRED, else VALID (first that applies)."""
     return (F.when(~found, F.lit("NOT_FOUND"))
             .when(status.isNotNull() & (status != "ACTIVE"), status)
-            .when(expiry.isNotNull() & (expiry < ts_lit(as_of)), F.lit("EXPIRED"))
+            .when(expiry.isNotNull() & (expiry < clock(as_of)), F.lit("EXPIRED"))
             .otherwise(F.lit("VALID")))
 
 
