@@ -325,10 +325,15 @@ def consent_expiry_forecast(reg: Registry, as_of: str = AS_OF, days: int = 90) -
     return g.orderBy("month")
 
 
+def daily_metric_aggs() -> list:
+    """Outcome counts and risk statistics of one day's requests."""
+    return [*_outcome_aggs(), F.min("risk_score").cast("double").alias("min_risk")]
+
+
 def daily_metrics(requests: DataFrame) -> DataFrame:
     """Per calendar day and organisation: outcomes and risk statistics."""
     return (requests.groupBy(F.to_date("request_date").alias("access_day"), "entity_id")
-            .agg(*_outcome_aggs(), F.min("risk_score").cast("double").alias("min_risk")))
+            .agg(*daily_metric_aggs()))
 
 
 @registry_job
