@@ -35,7 +35,7 @@ def consent_status(consents, categories, citizen_id, category_name, at, entity_t
     if latest.consent_status == "GRANTED" and pd.notna(latest.expiry_date) \
             and latest.expiry_date < at:
         return "EXPIRED"
-    return latest.consent_status
+    return None if pd.isna(latest.consent_status) else latest.consent_status
 
 
 def verdict(entities, entity_id, at):
@@ -88,7 +88,7 @@ def submit_one_by_one(folder: str) -> pd.DataFrame:
             cs = consent_status(consents, categories, cred.citizen_id.iloc[0],
                                 c.data_category, at)
             if cs != "GRANTED":
-                error = "CONSENT_" + cs
+                error = "CONSENT_" + (cs or "")
         if error:
             out.append((c.command_seq, False, error, None, None, None))
             continue
