@@ -19,7 +19,11 @@ from consentry.sources.registry import Registry, blanks_to_null, registry_job, w
 
 def commands_of(reg: Registry, feed: str, command_type: str) -> DataFrame:
     """Distinct commands of one exact type ('' read as NULL)."""
-    cmds = reg.table(feed).where(F.col("command_type") == command_type)
+    return commands_of_frame(reg.table(feed).where(F.col("command_type") == command_type))
+
+
+def commands_of_frame(cmds: DataFrame) -> DataFrame:
+    """Distinct commands of a feed ('' read as NULL; copies share command_seq)."""
     return blanks_to_null(cmds).dropDuplicates(["command_seq"])
 
 

@@ -101,3 +101,76 @@ def submit_one_by_one(folder: str) -> pd.DataFrame:
         next_id += 1
     return pd.DataFrame(out, columns=["command_seq", "ok", "error", "request_id", "risk_score",
                                       "request_status"])
+
+
+def add_months(ts: pd.Timestamp, months: int) -> pd.Timestamp:
+    """Calendar months later, keeping the time; a month's last day maps to the
+    target month's last day."""
+    last_day = (ts + pd.offsets.MonthEnd(0)).day == ts.day
+    shifted = ts + pd.DateOffset(months=months)
+    if last_day:
+        shifted = shifted + pd.offsets.MonthEnd(0)
+    return shifted
+
+
+def manage_consents_one_by_one(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Apply a mixed GRANT / REVOKE feed (entity type NULL) one command at a time.
+    Returns (outcomes, final consent_records)."""
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[~cmds.command_type.isin(["REGISTER", "SET_STATUS", "UPDATE_CONTACT"])]
+    cmds = cmds.drop_duplicates("command_seq").sort_values("command_seq").replace({"": None})
+    cats = read(folder, "data_categories").set_index("category_name").category_id.to_dict()
+    citizens = set(read(folder, "citizens").citizen_id)
+    consents = read(folder, "consent_records").replace({"": None})
+    rows = {int(r.consent_id): r._asdict() for r in consents.itertuples(index=False)}
+    next_id = max(rows) + 1 if rows else 1
+    out = []
+    for c in cmds.itertuples():
+        level = c.consent_level if c.consent_level is not None else "PARTIAL"
+        cat = cats.get(c.category_name)
+        if c.command_type not in ("GRANT", "REVOKE"):
+            out.append((c.command_seq, c.command_type, False, -20014, None, None))
+            continue
+        if c.command_type == "GRANT":
+            if level not in ("FULL", "PARTIAL", "RESTRICTED"):
+                code = -20004
+            elif cat is None:
+                code = -20005
+            elif c.citizen_id not in citizens:
+                code = -20006
+            else:
+                code = None
+            if code:
+                out.append((c.command_seq, "GRANT", False, code, None, None))
+                continue
+            match = sorted(k for k, r in rows.items()
+                           if r["citizen_id"] == c.citizen_id and r["data_category_id"] == cat
+                           and r["entity_type"] is None and r["consent_status"] == "GRANTED")
+            if match:
+                r = rows[match[0]]
+                r.update(consent_level=level, granted_date=c.command_ts,
+                         expiry_date=add_months(c.command_ts, 12))
+                cid = match[0]
+            else:
+                cid = next_id
+                next_id += 1
+                rows[cid] = dict(consent_id=cid, citizen_id=c.citizen_id, data_category_id=cat,
+                                 entity_type=None, consent_status="GRANTED",
+                                 granted_date=c.command_ts,
+                                 expiry_date=add_months(c.command_ts, 12), revoked_date=None,
+                                 consent_level=level, created_date=c.command_ts)
+            out.append((c.command_seq, "GRANT", True, None, cid, None))
+        else:
+            if cat is None:
+                out.append((c.command_seq, "REVOKE", False, -20007, None, None))
+                continue
+            n = 0
+            for r in rows.values():
+                if r["citizen_id"] == c.citizen_id and r["data_category_id"] == cat \
+                        and r["entity_type"] is None and r["consent_status"] == "GRANTED":
+                    r.update(consent_status="REVOKED", revoked_date=c.command_ts)
+                    n += 1
+            out.append((c.command_seq, "REVOKE", True, None, None, n))
+    outcomes = pd.DataFrame(out, columns=["command_seq", "action", "ok", "error_code",
+                                          "consent_id", "revoked_count"])
+    return outcomes, pd.DataFrame(list(rows.values()))
