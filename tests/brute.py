@@ -174,3 +174,37 @@ def manage_consents_one_by_one(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]
     outcomes = pd.DataFrame(out, columns=["command_seq", "action", "ok", "error_code",
                                           "consent_id", "revoked_count"])
     return outcomes, pd.DataFrame(list(rows.values()))
+
+
+EMAIL_RULE = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\Z"
+
+
+def contact_updates_one_by_one(folder: str, max_len: dict) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Apply UPDATE_CONTACT commands one at a time. Returns (outcomes, citizens)."""
+    import re
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[cmds.command_type == "UPDATE_CONTACT"].drop_duplicates("command_seq") \
+        .sort_values("command_seq").replace({"": None})
+    people = read(folder, "citizens")
+    rows = {int(r.citizen_id): r._asdict() for r in people.itertuples(index=False)}
+    out = []
+    for c in cmds.itertuples():
+        if c.citizen_id is None or pd.isna(c.citizen_id) or int(c.citizen_id) not in rows:
+            out.append((c.command_seq, "NOT_FOUND"))
+            continue
+        given = {f: getattr(c, f) for f in ("email", "phone_number", "address")
+                 if getattr(c, f) is not None and not pd.isna(getattr(c, f))}
+        if any(len(v) > max_len[f] for f, v in given.items()) or \
+                ("email" in given and not re.search(EMAIL_RULE, given["email"])):
+            out.append((c.command_seq, "INVALID_ROW"))
+            continue
+        me = int(c.citizen_id)
+        if "email" in given and any(k != me and r["email"] == given["email"]
+                                    for k, r in rows.items()):
+            out.append((c.command_seq, "DUPLICATE"))
+            continue
+        rows[me].update(given)
+        rows[me].update(modified_date=c.command_ts, modified_by=c.actor)
+        out.append((c.command_seq, None))
+    return (pd.DataFrame(out, columns=["command_seq", "error"]),
+            pd.DataFrame(list(rows.values())))
