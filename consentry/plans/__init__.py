@@ -1,18 +1 @@
-"""Report jobs, and plain SQL statements of what some of them return.
-
-The statements in ``sql/`` are written the straightforward way (real
-fan-out joins, scalar subqueries) over the tables registered as views under
-their names, with the default clock 2025-12-31 23:59:59.  They state the
-result of the report of the same name and serve as its independent check.
-"""
-
-from __future__ import annotations
-
-from pathlib import Path
-
-SQL_FOLDER = Path(__file__).with_name("sql")
-
-
-def sql_statements() -> dict[str, str]:
-    """Report name -> SQL statement of its result."""
-    return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}
+"""Report jobs: retrieval, analytics, audit, packaged and window reports."""
