@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.columns import AS_OF, ts_lit
@@ -82,10 +82,12 @@ def duplicate_key_rows(df: DataFrame, table: str) -> DataFrame:
         # Cheap pass: values seen on more than one row (copies included).
         suspects = (holders.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") > 1).select(col))
-        # Exact pass, on suspect rows only: distinct rows per value.
+        # Exact pass, on suspect rows only: distinct rows per value, counted by
+        # a partial aggregate and joined back (a join on a hot value can be
+        # split by adaptive execution; a window over it could not).
         rows = holders.join(suspects, col, "left_semi").dropDuplicates()
-        counted = rows.withColumn(
-            "row_count", F.count(F.lit(1)).over(Window.partitionBy(col)))
+        per_value = rows.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = rows.join(per_value, col, "inner")
         parts.append(counted.where(F.col("row_count") > 1).select(
             F.lit(table).alias("table_name"), F.lit(col).alias("key_column"),
             F.col(col).cast("string").alias("key_value"),
@@ -150,7 +152,12 @@ def load_extracts(reg: Registry, out_dir: str) -> dict:
     row counts (read from the written files, which also cuts the lineage).
     """
     spark = reg.spark
-    tables = {t: normalised(reg, t).dropDuplicates() for t in REGISTRY_TABLES}
+    # Normalise and de-duplicate each table once; every check below reads the
+    # staged copy instead of repeating that shuffle.
+    tables = {}
+    for t in REGISTRY_TABLES:
+        staged = write_parquet(normalised(reg, t).dropDuplicates(), f"{out_dir}/staged/{t}")
+        tables[t] = spark.read.schema(SCHEMAS[t]).parquet(staged)
     quarantine_path = write_parquet(quarantine_rules(reg, tables),
                                     f"{out_dir}/quarantine", partition_by=["table_name"])
     quarantine = spark.read.parquet(quarantine_path)
