@@ -3,8 +3,8 @@
 A window with no ``partitionBy`` moves every row into one task.  Instead the
 rows are range-partitioned on the sort order, numbered inside each sorted
 partition, and shifted by the number of rows in all earlier partitions.  The
-per-partition counts are one row per partition, so that small table is the
-only thing broadcast.
+per-partition counts are one row per partition (as many as the chosen
+number of partitions), so that small table is the only thing broadcast.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consentry.sources.registry import shared_folder
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition index << 33 | row index
 
 
@@ -26,6 +28,11 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     tagged = ranged.withColumn("_mid", mid)
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS)) \
                    .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    # The ids are only stable within one evaluation of the plan: materialise
+    # them once (reliable checkpoint in the shared checkpoint folder) so the
+    # per-partition counts and every later use see the same numbering.
+    shared_folder(spark)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from consentry.functions.keys import global_position
 from consentry.functions.columns import (AS_OF, RISK_HIGH, count_where, days_before,
                                          full_name, half_away_ratio, parse_ts, risk_double,
                                          ts_lit)
@@ -134,30 +135,25 @@ def entity_activity(reg: Registry, as_of: str = AS_OF, days_back: int = 30,
 def entity_requests_by_status(reg: Registry) -> DataFrame:
     """Every request with its position inside (entity, stored status), newest first.
 
-    A busy organisation's group is split into monthly slices: each slice is
-    numbered on its own and shifted by the size of the later slices, so no
-    single task has to hold the whole group.
+    Positions come from one global order over (entity, status, newest first):
+    range partitioning spreads even the busiest organisation's group over
+    many tasks, and a request's position in its group is its global position
+    minus the group's first one (a partial aggregate per group).
     """
     req = reg.access_requests.select("entity_id", "request_status", "request_id",
                                      "request_date", "data_category", "risk_score")
-    req = req.withColumn("_slice", F.trunc(F.to_date("request_date"), "month"))
+    order = [F.col("entity_id").asc_nulls_first(), F.col("request_status").asc_nulls_first(),
+             F.col("request_date").desc(), F.col("request_id").desc()]
+    placed = global_position(req, order, "_g")
     key = ["entity_id", "request_status"]
-    sizes = req.groupBy(*key, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    later = Window.partitionBy(*key).orderBy(F.col("_slice").desc()) \
-                  .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*key, "_slice",
-                           F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*key, "_slice").orderBy(F.col("request_date").desc(),
-                                                       F.col("request_id").desc())
-    numbered = req.withColumn("_rn", F.row_number().over(inner))
+    starts = placed.groupBy(*key).agg(F.min("_g").alias("_start"))
+    s = starts.select(*[F.col(c).alias("s_" + c) for c in key], "_start")
     # A NULL status is a group of its own, so the join on it is NULL-safe.
-    o = offsets.select(*[F.col(c).alias("o_" + c) for c in [*key, "_slice"]], "_off")
-    cond = ((numbered["entity_id"].eqNullSafe(o["o_entity_id"]))
-            & (numbered["request_status"].eqNullSafe(o["o_request_status"]))
-            & (numbered["_slice"] == o["o__slice"]))
-    out = numbered.join(o, cond, "inner")
+    cond = ((placed["entity_id"].eqNullSafe(s["s_entity_id"]))
+            & (placed["request_status"].eqNullSafe(s["s_request_status"])))
+    out = placed.join(s, cond, "inner")
     return out.select("entity_id", "request_status",
-                      (F.col("_off") + F.col("_rn")).cast("int").alias("position"),
+                      (F.col("_g") - F.col("_start") + 1).cast("int").alias("position"),
                       "request_id", "request_date", "data_category",
                       risk_double().alias("risk_score"))
 
