@@ -166,14 +166,14 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
     history = reg.access_requests.select(*hist_cols)
     if admitted_before is not None:
         history = history.unionByName(admitted_before.select(*hist_cols))
-    history = history.checkpoint(eager=True)
 
+    # Decide once (reliable checkpoint) so that every output agrees.
     decided = decide_submissions(reg, cmds, history, block_seqs).checkpoint(eager=True)
     top = history.agg(F.max("request_id")).first()[0]
     base = int(top) if top is not None else KEY_START["access_requests"] - 1
     keyed = assign_new_keys(decided.where(F.col("error").isNull()).select("command_seq"),
                             [F.col("command_seq")], base, "request_id")
-    decided = decided.join(keyed, "command_seq", "left").checkpoint(eager=True)
+    decided = decided.join(keyed, "command_seq", "left")
 
     def put(name: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{folder}/{name}/batch_id={batch_id}")
