@@ -208,3 +208,155 @@ def contact_updates_one_by_one(folder: str, max_len: dict) -> tuple[pd.DataFrame
         out.append((c.command_seq, None))
     return (pd.DataFrame(out, columns=["command_seq", "error"]),
             pd.DataFrame(list(rows.values())))
+
+
+def _blank(v):
+    return None if v is None or (isinstance(v, float) and math.isnan(v)) or v == "" \
+        or v is pd.NaT else v
+
+
+def _whole_months(start: pd.Timestamp, end: pd.Timestamp) -> int:
+    """Whole calendar months from start to end (the day of month decides;
+    two month-ends count as whole months)."""
+    months = (end.year - start.year) * 12 + (end.month - start.month)
+    start_last = (start + pd.offsets.MonthEnd(0)).day == start.day
+    end_last = (end + pd.offsets.MonthEnd(0)).day == end.day
+    if start.day == end.day or (start_last and end_last):
+        return months
+    frac = (end.day - start.day) + (end - end.normalize() - (start - start.normalize())) / DAY
+    return months - 1 if frac < 0 else months
+
+
+def register_one_by_one(folder: str, not_null, max_len, email_rule) -> pd.DataFrame:
+    """Apply REGISTER commands one at a time."""
+    import re
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[cmds.command_type == "REGISTER"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    people = read(folder, "citizens")
+    ids = read(folder, "digital_ids")
+    nids, mails = set(people.national_id.dropna()), set(people.email.dropna())
+    next_c = int(people.citizen_id.max()) + 1
+    next_d = int(ids.digital_id.max()) + 1
+    fields = ["national_id", "first_name", "last_name", "date_of_birth", "email",
+              "phone_number", "address"]
+    out = []
+    for c in cmds.itertuples():
+        v = {f: _blank(getattr(c, f)) for f in fields}
+        error = None
+        if v["date_of_birth"] is not None and \
+                _whole_months(v["date_of_birth"], c.command_ts) // 12 < 18:
+            error = "UNDERAGE"
+        elif any(v[f] is None for f in fields if f in not_null) \
+                or any(v[f] is not None and len(v[f]) > n for f, n in max_len.items()
+                       if f in v) \
+                or (v["email"] is not None and not re.search(email_rule, v["email"])):
+            error = "INVALID_ROW"
+        elif v["national_id"] in nids or v["email"] in mails:
+            error = "DUPLICATE"
+        if error:
+            out.append((c.command_seq, False, error, None, None, None))
+            continue
+        nids.add(v["national_id"])
+        mails.add(v["email"])
+        out.append((c.command_seq, True, None, next_c, next_d, "RWD" + str(next_c).zfill(12)))
+        next_c += 1
+        next_d += 1
+    return pd.DataFrame(out, columns=["command_seq", "ok", "error", "citizen_id", "digital_id",
+                                      "id_number"])
+
+
+def status_one_by_one(folder: str) -> tuple[pd.DataFrame, dict, set, int, int]:
+    """Apply SET_STATUS commands one at a time. Returns (outcomes, final status
+    per citizen, deactivated citizens, alerts added, logs added)."""
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[cmds.command_type == "SET_STATUS"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    people = read(folder, "citizens")
+    status = dict(zip(people.citizen_id, people.status))
+    off, alerts, logs, out = set(), 0, 0, []
+    for c in cmds.itertuples():
+        new = _blank(c.new_status)
+        if new not in ("ACTIVE", "SUSPENDED", "INACTIVE"):
+            out.append((c.command_seq, False, -20001))
+            continue
+        if _blank(c.citizen_id) is None or c.citizen_id not in status:
+            out.append((c.command_seq, False, -20002))
+            continue
+        old = status[c.citizen_id]
+        if old is not None and not pd.isna(old) and old != new:
+            logs += 1
+        status[c.citizen_id] = new
+        if new in ("SUSPENDED", "INACTIVE"):
+            off.add(c.citizen_id)
+        if new == "SUSPENDED":
+            alerts += 1
+        out.append((c.command_seq, True, None))
+    return (pd.DataFrame(out, columns=["command_seq", "ok", "error_code"]), status, off,
+            alerts, logs)
+
+
+def grant_one_by_one(folder: str) -> pd.DataFrame:
+    """Apply GRANT commands one at a time."""
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[cmds.command_type == "GRANT"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    cats = read(folder, "data_categories").set_index("category_name").category_id.to_dict()
+    citizens = set(read(folder, "citizens").citizen_id)
+    consents = read(folder, "consent_records")
+    rows = {int(r.consent_id): r._asdict() for r in consents.itertuples(index=False)}
+    next_id = max(rows) + 1
+    out = []
+    for c in cmds.itertuples():
+        level = _blank(c.consent_level) or "PARTIAL"
+        months = 12 if _blank(c.expiry_months) is None else int(c.expiry_months)
+        cat = cats.get(_blank(c.category_name))
+        etype = _blank(c.entity_type)
+        if level not in ("FULL", "PARTIAL", "RESTRICTED"):
+            out.append((c.command_seq, False, -20004, None, None))
+        elif cat is None:
+            out.append((c.command_seq, False, -20005, None, None))
+        elif c.citizen_id not in citizens:
+            out.append((c.command_seq, False, -20006, None, None))
+        else:
+            match = sorted(k for k, r in rows.items()
+                           if r["citizen_id"] == c.citizen_id and r["data_category_id"] == cat
+                           and _blank(r["entity_type"]) == etype
+                           and r["consent_status"] == "GRANTED")
+            if match:
+                rows[match[0]].update(consent_level=level, granted_date=c.command_ts,
+                                      expiry_date=add_months(c.command_ts, months))
+                out.append((c.command_seq, True, None, match[0], False))
+            else:
+                rows[next_id] = dict(consent_id=next_id, citizen_id=c.citizen_id,
+                                     data_category_id=cat, entity_type=etype,
+                                     consent_status="GRANTED")
+                out.append((c.command_seq, True, None, next_id, True))
+                next_id += 1
+    return pd.DataFrame(out, columns=["command_seq", "ok", "error_code", "consent_id",
+                                      "inserted"])
+
+
+def revoke_one_by_one(folder: str) -> pd.DataFrame:
+    """Apply REVOKE commands one at a time."""
+    cmds = read(folder, "citizen_commands")
+    cmds = cmds[cmds.command_type == "REVOKE"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    cats = read(folder, "data_categories").set_index("category_name").category_id.to_dict()
+    consents = read(folder, "consent_records")
+    rows = {int(r.consent_id): r._asdict() for r in consents.itertuples(index=False)}
+    out = []
+    for c in cmds.itertuples():
+        cat = cats.get(_blank(c.category_name))
+        if cat is None:
+            out.append((c.command_seq, False, -20007, None))
+            continue
+        n = 0
+        for r in rows.values():
+            if r["citizen_id"] == c.citizen_id and r["data_category_id"] == cat \
+                    and _blank(r["entity_type"]) == _blank(c.entity_type) \
+                    and r["consent_status"] == "GRANTED":
+                r["consent_status"] = "REVOKED"
+                n += 1
+        out.append((c.command_seq, True, None, n))
+    return pd.DataFrame(out, columns=["command_seq", "ok", "error_code", "revoked_count"])
