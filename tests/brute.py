@@ -360,3 +360,80 @@ def revoke_one_by_one(folder: str) -> pd.DataFrame:
                 n += 1
         out.append((c.command_seq, True, None, n))
     return pd.DataFrame(out, columns=["command_seq", "ok", "error_code", "revoked_count"])
+
+
+def review_one_by_one(folder: str) -> pd.DataFrame:
+    """Apply REVIEW commands one at a time (outcome per command)."""
+    cmds = read(folder, "request_commands")
+    cmds = cmds[cmds.command_type == "REVIEW"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    req = read(folder, "access_requests").set_index("request_id")
+    ents = read(folder, "authorized_entities").set_index("entity_id")
+    ids = read(folder, "digital_ids").set_index("digital_id")
+    consents = read(folder, "consent_records")
+    cats = read(folder, "data_categories")
+    out = []
+    for c in cmds.itertuples():
+        decision = _blank(c.decision)
+        if decision not in ("APPROVED", "DENIED"):
+            out.append((c.command_seq, False, -20009, None))
+            continue
+        if _blank(c.request_id) is None or c.request_id not in req.index:
+            out.append((c.command_seq, False, -20010, None))
+            continue
+        r = req.loc[c.request_id]
+        if r.entity_id not in ents.index or ents.loc[r.entity_id, "status"] != "ACTIVE":
+            out.append((c.command_seq, False, -20011, None))
+            continue
+        stored = decision
+        if decision == "APPROVED":
+            citizen = ids.loc[r.digital_id, "citizen_id"] if r.digital_id in ids.index else None
+            if consent_status(consents, cats, citizen, r.data_category, c.command_ts) == "EXPIRED":
+                stored = "DENIED"
+        out.append((c.command_seq, True, None, stored))
+    return pd.DataFrame(out, columns=["command_seq", "ok", "error_code", "stored_status"])
+
+
+def violations_one_by_one(folder: str) -> pd.DataFrame:
+    """Apply REPORT_VIOLATION commands one at a time (outcome per command)."""
+    kinds = ("UNAUTHORIZED_ACCESS", "CONSENT_BREACH", "TIME_VIOLATION", "DATA_MISUSE",
+             "EXCESSIVE_ACCESS")
+    cmds = read(folder, "request_commands")
+    cmds = cmds[cmds.command_type == "REPORT_VIOLATION"].drop_duplicates("command_seq") \
+        .sort_values("command_seq")
+    reqs = set(read(folder, "access_requests").request_id)
+    ents = set(read(folder, "authorized_entities").entity_id)
+    next_id = int(read(folder, "violations").violation_id.max()) + 1
+    out = []
+    for c in cmds.itertuples():
+        desc = _blank(c.description)
+        rid, eid = _blank(c.request_id), _blank(c.entity_id)
+        bad = (_blank(c.violation_type) not in kinds or desc is None or len(desc) > 500
+               or (rid is not None and rid not in reqs) or (eid is not None and eid not in ents))
+        if bad:
+            out.append((c.command_seq, False, -20012, None, False))
+            continue
+        out.append((c.command_seq, True, None, next_id,
+                    c.violation_type in ("UNAUTHORIZED_ACCESS", "DATA_MISUSE")))
+        next_id += 1
+    return pd.DataFrame(out, columns=["command_seq", "ok", "error_code", "violation_id",
+                                      "suspends_entity"])
+
+
+def delete_inactive(folder: str) -> pd.DataFrame:
+    """Delete every exactly INACTIVE citizen unless a credential of theirs has a request."""
+    people = read(folder, "citizens")
+    ids = read(folder, "digital_ids")
+    used = set(read(folder, "access_requests").digital_id)
+    consents = read(folder, "consent_records")
+    alerts = read(folder, "alerts")
+    out = []
+    for k in sorted(set(people[people.status == "INACTIVE"].citizen_id)):
+        mine = ids[ids.citizen_id == k]
+        if mine.digital_id.isin(used).any():
+            out.append((k, "BLOCKED", 0, 0, 0))
+        else:
+            out.append((k, "DELETED", len(mine), int((consents.citizen_id == k).sum()),
+                        int((alerts.citizen_id == k).sum())))
+    return pd.DataFrame(out, columns=["citizen_id", "outcome", "ids_removed",
+                                      "consents_removed", "alerts_removed"])
