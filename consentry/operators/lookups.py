@@ -118,6 +118,33 @@ def with_holiday_flag(df: DataFrame, reg: Registry, ts: str, name: str = "is_hol
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))).drop("_day"))
 
 
+# Error codes of the weekend-only calendar rule, kept as data.
+CITIZEN_WEEKDAY, CITIZEN_HOLIDAY = -20100, -20101
+REQUEST_WEEKDAY, REQUEST_HOLIDAY = -20102, -20103
+
+
+def calendar_gate(reg: Registry, changes: DataFrame, ts: str, weekday_code: int,
+                  holiday_code: int) -> DataFrame:
+    """Add ``error_code`` (weekday first, then holiday) and ``allowed``: changes
+    pass only on weekends that are not holidays."""
+    flagged = with_holiday_flag(changes, reg, ts, "_holiday")
+    code = (F.when(weekday_flag(F.col(ts)), F.lit(weekday_code))
+            .when(F.col("_holiday"), F.lit(holiday_code)).cast("int"))
+    return (flagged.withColumn("error_code", code)
+            .withColumn("allowed", F.col("error_code").isNull()).drop("_holiday"))
+
+
+def split_by_calendar(reg: Registry, cmds: DataFrame, weekday_code: int, holiday_code: int
+                      ) -> tuple[DataFrame, DataFrame]:
+    """(allowed commands, blocked (command_seq, error_code, error)) by command_ts."""
+    gated = calendar_gate(reg, cmds, "command_ts", weekday_code, holiday_code)
+    blocked = gated.where(~F.col("allowed")).select(
+        "command_seq", "error_code",
+        F.when(F.col("error_code") == weekday_code, F.lit("CHANGE_ON_WEEKDAY"))
+        .otherwise(F.lit("CHANGE_ON_HOLIDAY")).alias("error"))
+    return gated.where(F.col("allowed")).drop("allowed", "error_code"), blocked
+
+
 @registry_job
 def tag_weekdays(reg: Registry) -> DataFrame:
     """Every request with whether its calendar day is Monday to Friday."""

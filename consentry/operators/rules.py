@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.operators.commands import conform, new_keys, output_for
-from consentry.operators.lookups import weekday_flag, with_holiday_flag
+from consentry.operators.lookups import (CITIZEN_HOLIDAY, CITIZEN_WEEKDAY, REQUEST_HOLIDAY,
+                                         REQUEST_WEEKDAY, calendar_gate)
 from consentry.operators.requests import attempt_logs, high_risk_alert_rows
 from consentry.sources.registry import Registry, registry_job
 
 # Error codes of the rules, kept as data.
-ERR_CITIZEN_WEEKDAY, ERR_CITIZEN_HOLIDAY = -20100, -20101
-ERR_REQUEST_WEEKDAY, ERR_REQUEST_HOLIDAY = -20102, -20103
+ERR_CITIZEN_WEEKDAY, ERR_CITIZEN_HOLIDAY = CITIZEN_WEEKDAY, CITIZEN_HOLIDAY
+ERR_REQUEST_WEEKDAY, ERR_REQUEST_HOLIDAY = REQUEST_WEEKDAY, REQUEST_HOLIDAY
 ERR_LOG_IMMUTABLE = -20104
 ERR_VIOLATION_DELETE = -20106
 
@@ -41,16 +42,6 @@ def _op_of(command_type: Column, ops: dict[str, str]) -> Column:
     return out
 
 
-def calendar_gate(reg: Registry, changes: DataFrame, ts: str, weekday_code: int,
-                  holiday_code: int) -> DataFrame:
-    """Add ``error_code`` (weekday first, then holiday) and ``allowed``."""
-    flagged = with_holiday_flag(changes, reg, ts, "_holiday")
-    code = (F.when(weekday_flag(F.col(ts)), F.lit(weekday_code))
-            .when(F.col("_holiday"), F.lit(holiday_code)).cast("int"))
-    return (flagged.withColumn("error_code", code)
-            .withColumn("allowed", F.col("error_code").isNull()).drop("_holiday"))
-
-
 def _feed_changes(reg: Registry, feed: str, ops: dict[str, str]) -> DataFrame:
     cmds = reg.table(feed).where(F.col("command_type").isin(*ops))
     return (cmds.select("command_seq", "command_ts", "actor", "command_type")
