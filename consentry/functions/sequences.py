@@ -20,15 +20,16 @@ def _blocked(df: DataFrame, seq: str, block: int) -> DataFrame:
 
 
 def running_sum_before(df: DataFrame, keys: list[str], seq: str, value: Column, name: str,
-                       block: int = SEQ_BLOCK) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over rows of the same keys with a
-    smaller ``seq`` (0 when none)."""
+                       block: int = SEQ_BLOCK, tiebreak: str | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over rows of the same keys that come
+    earlier in (``seq``, ``tiebreak``) order (0 when none)."""
+    order = [seq] + ([tiebreak] if tiebreak else [])
     b = _blocked(df.withColumn("_v", value.cast("long")), seq, block)
     per_block = b.groupBy(*keys, "_blk").agg(F.sum("_v").alias("_bs"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*keys, "_blk",
                                F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_blk").orderBy(seq) \
+    inside = Window.partitionBy(*keys, "_blk").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     return (b.withColumn("_in", F.coalesce(F.sum("_v").over(inside), F.lit(0)))
             .join(carried, [*keys, "_blk"], "inner")
@@ -37,14 +38,16 @@ def running_sum_before(df: DataFrame, keys: list[str], seq: str, value: Column,
 
 
 def previous_value(df: DataFrame, keys: list[str], seq: str, value: str, name: str,
-                   block: int = SEQ_BLOCK) -> DataFrame:
-    """Add ``name``: ``value`` of the row of the same keys with the next
-    smaller ``seq`` (NULL for the first row), like ``lag`` over seq."""
+                   block: int = SEQ_BLOCK, tiebreak: str | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the row of the same keys just before in
+    (``seq``, ``tiebreak``) order (NULL for the first row), like ``lag``."""
+    order = [seq] + ([tiebreak] if tiebreak else [])
     b = _blocked(df, seq, block)
-    lasts = b.groupBy(*keys, "_blk").agg(F.max_by(F.col(value), F.col(seq)).alias("_last"))
+    lasts = b.groupBy(*keys, "_blk").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last"))
     carried = lasts.select(*keys, "_blk", F.lag("_last").over(
         Window.partitionBy(*keys).orderBy("_blk")).alias("_carry"))
-    inside = Window.partitionBy(*keys, "_blk").orderBy(seq)
+    inside = Window.partitionBy(*keys, "_blk").orderBy(*order)
     return (b.withColumn("_rn", F.row_number().over(inside))
             .withColumn("_lag", F.lag(value).over(inside))
             .join(carried, [*keys, "_blk"], "inner")

@@ -13,6 +13,7 @@ from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where
                                          half_away_ratio, micros_between, months_before,
                                          parse_ts, pct, risk_double, rounded_days,
                                          rounded_hours, ts_lit, upper_date, MICROS_PER_HOUR)
+from consentry.functions.sequences import previous_value, running_sum_before
 from consentry.plans.analytics import severity_rank
 from consentry.plans.common import credential_owners, distinct_logs
 from consentry.sources.registry import Registry, registry_job
@@ -313,3 +314,51 @@ def weekly_audit_summary(reg: Registry, as_of: str = AS_OF) -> DataFrame:
           .select(F.lit("VIOLATIONS").alias("section"), F.lit("ALL").alias("label"),
                   "item_count", F.lit(None).cast("double").alias("avg_risk")))
     return req.unionByName(al).unionByName(vi)
+
+
+MICROS_PER_SECOND = 1_000_000
+BURST_BLOCK_MICROS = 3_600_000_000  # one hour of requests per task at most
+
+
+def _from_micros(micros):
+    """Microseconds since the epoch back to a zone-less timestamp (session in UTC)."""
+    return F.timestamp_micros(micros).cast("timestamp_ntz")
+
+
+@registry_job
+def request_bursts(reg: Registry, gap_seconds: int = 300, min_requests: int = 3) -> DataFrame:
+    """Runs of an organisation's requests each at most ``gap_seconds`` after
+    the one before, with at least ``min_requests`` requests: the rapid-fire
+    access that automated harvesting produces.
+
+    Requests are ordered per organisation by (request_date, request_id).  The
+    gap to the previous request and the running number of bursts are found
+    per hour of requests, carrying what came before each hour in from one
+    row per (organisation, hour), so the busiest organisation is spread
+    over many tasks.
+    """
+    req = reg.access_requests.select(
+        "entity_id", "request_id", "request_status", "risk_score",
+        F.unix_micros(F.col("request_date").cast("timestamp")).alias("_at"))
+    prev = previous_value(req, ["entity_id"], "_at", "_at", "_prev",
+                          block=BURST_BLOCK_MICROS, tiebreak="request_id")
+    starts = prev.withColumn(
+        "_start", F.col("_prev").isNull()
+        | (F.col("_at") - F.col("_prev") > F.lit(gap_seconds * MICROS_PER_SECOND)))
+    numbered = running_sum_before(starts, ["entity_id"], "_at", F.col("_start").cast("int"),
+                                  "_before", block=BURST_BLOCK_MICROS, tiebreak="request_id")
+    numbered = numbered.withColumn(
+        "burst_no", F.col("_before") + F.col("_start").cast("long"))
+    bursts = numbered.groupBy("entity_id", "burst_no").agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"),
+        count_where(F.col("request_status") == "DENIED").alias("denied"),
+        avg_risk().alias("avg_risk"))
+    kept = bursts.where(F.col("request_count") >= min_requests)
+    return kept.select(
+        "entity_id", "burst_no", _from_micros(F.col("_first")).alias("started"),
+        _from_micros(F.col("_last")).alias("ended"),
+        ((F.col("_last") - F.col("_first")) / F.lit(float(MICROS_PER_SECOND)))
+        .alias("span_seconds"),
+        F.col("request_count").cast("long").alias("request_count"),
+        F.col("denied").cast("long").alias("denied"), "avg_risk")
