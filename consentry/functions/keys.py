@@ -44,11 +44,34 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
               .drop("_mid", "_part", "_row", "_off")
 
 
-def assign_new_keys(df: DataFrame, order: list[Column], base: Column | int,
+def number_by_value(df: DataFrame, col: str, name: str, block: int = 1 << 16) -> DataFrame:
+    """Add the 1-based position of each row in ascending ``col`` (unique
+    numbers such as command or request sequence numbers).
+
+    Rows are numbered inside blocks of ``block`` consecutive values (a window
+    per block holds at most that many rows) and shifted by the number of rows
+    in earlier blocks (one row per block).  The result is a function of the
+    data alone, so every evaluation gives the same numbers.
+    """
+    b = df.withColumn("_blk", F.floor(F.col(col) / F.lit(block)).cast("long"))
+    sizes = b.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_blk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_blk").orderBy(col)
+    return (b.withColumn("_r", F.row_number().over(inside)).join(offsets, "_blk", "inner")
+            .withColumn(name, (F.col("_off") + F.col("_r")).cast("long"))
+            .drop("_blk", "_r", "_off"))
+
+
+def assign_new_keys(df: DataFrame, order: str | list[Column], base: Column | int,
                     name: str) -> DataFrame:
-    """Give rows dense keys ``base + position`` in ``order``."""
+    """Give rows dense keys ``base + position``: in ascending order of one
+    unique numeric column (given by name), or in a general ``order``."""
     base_c = base if isinstance(base, Column) else F.lit(int(base))
-    pos = global_position(df, order, name="_pos")
+    if isinstance(order, str):
+        pos = number_by_value(df, order, "_pos")
+    else:
+        pos = global_position(df, order, name="_pos")
     return pos.withColumn(name, (base_c + F.col("_pos")).cast("long")).drop("_pos")
 
 

@@ -9,7 +9,7 @@ table it touches to a fresh folder (never over its input).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.keys import assign_new_keys
@@ -37,12 +37,13 @@ def largest_key(table: DataFrame, key: str, first_key: int) -> int:
 
 
 def new_keys(reg: Registry, rows: DataFrame, table: str, name: str,
-             order: list[Column] | None = None) -> DataFrame:
-    """Give ``rows`` keys continuing after ``table``'s largest key, in ``order``
-    (default command_seq), without a single-partition window."""
+             order_by: str = "command_seq") -> DataFrame:
+    """Give ``rows`` keys continuing after ``table``'s largest key, in
+    ascending ``order_by`` (a unique number), without a single-partition
+    window."""
     key = key_column(table)
     base = largest_key(reg.table(table), key, KEY_START.get(table, 1))
-    return assign_new_keys(rows, order or [F.col("command_seq")], base, name)
+    return assign_new_keys(rows, order_by, base, name)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

@@ -92,7 +92,7 @@ def audit_new_requests(reg: Registry, out_dir: str | None = None, append: bool =
     if append:
         out = output_for(reg, "audit_new_requests", out_dir)
         keyed = new_keys(reg, logs.withColumn("created_date", F.col("action_timestamp")),
-                         "access_logs", "log_id", order=[F.col("request_id")])
+                         "access_logs", "log_id", order_by="request_id")
         logs = out.write("new_logs", conform(keyed, "access_logs"))
     return logs.select("request_id", "action_type", "action_timestamp", "action_by",
                        "action_result", "ip_address")
@@ -106,7 +106,7 @@ def high_risk_alerts(reg: Registry, out_dir: str | None = None, append: bool = T
     alerts = high_risk_alert_rows(reg.access_requests, reg.digital_ids)
     if append:
         out = output_for(reg, "high_risk_alerts", out_dir)
-        keyed = new_keys(reg, alerts, "alerts", "alert_id", order=[F.col("request_id")])
+        keyed = new_keys(reg, alerts, "alerts", "alert_id", order_by="request_id")
         alerts = out.write("new_alerts", conform(keyed, "alerts"))
     return alerts.select("request_id", "citizen_id", "alert_type", "severity", "status",
                          "alert_date", "alert_message")

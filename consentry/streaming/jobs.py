@@ -172,7 +172,7 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
     top = history.agg(F.max("request_id")).first()[0]
     base = int(top) if top is not None else KEY_START["access_requests"] - 1
     keyed = assign_new_keys(decided.where(F.col("error").isNull()).select("command_seq"),
-                            [F.col("command_seq")], base, "request_id")
+                            "command_seq", base, "request_id")
     decided = decided.join(keyed, "command_seq", "left")
 
     def put(name: str, df: DataFrame) -> None:
@@ -186,7 +186,7 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
 
 
 def start_request_admission(reg: Registry, source: str, folder: str,
-                            available_now: bool = True, max_files_per_trigger: int = 1,
+                            available_now: bool = True, max_files_per_trigger: int | None = None,
                             block_seqs: int = DEFAULT_BLOCK_SEQS) -> StreamingQuery:
     """Start admitting submission commands arriving in ``source``, one
     micro-batch at a time in arrival order."""

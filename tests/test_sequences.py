@@ -29,3 +29,11 @@ def test_running_sum_and_previous_value_match_per_key_scans(spark):
     assert (got.s.astype(int) == want.s.astype(int)).all()
     same = (got.p == want.p) | (got.p.isna() & want.p.isna())
     assert same.all()
+
+
+def test_number_by_value_is_the_rank_across_blocks(spark):
+    from consentry.functions.keys import number_by_value
+    values = random.Random(3).sample(range(-50, 3000), 300)
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r.v: r.pos for r in number_by_value(df, "v", "pos", block=7).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
