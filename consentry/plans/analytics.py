@@ -342,9 +342,12 @@ def daily_access_metrics(reg: Registry, out_dir: str | None = None) -> DataFrame
     (overwriting the table at ``out_dir``) on each run."""
     table = daily_metrics(reg.access_requests)
     path = out_dir or reg.output_dir("daily_access_metrics")
-    # One shuffle by day so each day's partition folder gets one file.
-    (table.repartition("access_day").write.mode("overwrite")
-     .partitionBy("access_day").parquet(path))
+    # The aggregate is one row per day and organisation, so it is stored by
+    # month: one shuffle by month gives each month's folder one file of
+    # useful size instead of a tiny file per day.
+    month = F.trunc(F.col("access_day"), "month").alias("access_month")
+    (table.select("*", month).repartition("access_month").write.mode("overwrite")
+     .partitionBy("access_month").parquet(path))
     return reg.spark.read.parquet(path).select(
         "access_day", "entity_id", "total", "approved", "denied", "pending", "avg_risk",
         "max_risk", "min_risk")
