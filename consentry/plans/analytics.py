@@ -10,15 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentry.functions.columns import (AS_OF, RISK_CRITICAL, RISK_HIGH, avg_risk,
-                                         count_where, days_after, days_before, frac_days,
-                                         full_name, half_away_ratio, months_before,
-                                         parse_ts, pct, risk_band, risk_double,
-                                         rounded_hours, micros_between, MICROS_PER_HOUR,
-                                         ts_lit)
+from consentry.functions.columns import (AS_OF, RISK_CRITICAL, RISK_HIGH, avg_risk, count_where,
+                                         days_after, days_before, frac_days, half_away_ratio,
+                                         months_before, parse_ts, pct, risk_band, risk_double,
+                                         micros_between, MICROS_PER_HOUR, ts_lit)
 from consentry.plans.common import credential_owners, distinct_logs
 from consentry.plans.retrieval import _fanout_per_entity
-from consentry.sources.registry import Registry, registry_job, write_parquet
+from consentry.sources.registry import Registry, registry_job
 
 
 def _day_bounds(as_of: str):

@@ -8,11 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where,
-                                         days_after, days_before, full_name,
-                                         half_away_ratio, micros_between, months_before,
-                                         parse_ts, pct, risk_double, rounded_days,
-                                         rounded_hours, ts_lit, upper_date, MICROS_PER_HOUR)
+from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where, days_after,
+                                         days_before, full_name, months_before, parse_ts, pct,
+                                         risk_double, rounded_days, rounded_hours, ts_lit,
+                                         upper_date)
 from consentry.functions.sequences import previous_value, running_sum_before
 from consentry.plans.analytics import severity_rank
 from consentry.plans.common import credential_owners, distinct_logs

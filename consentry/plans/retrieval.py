@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where,
-                                         days_after, days_before, full_name,
-                                         half_away_ratio, is_status, micros_between,
-                                         MICROS_PER_DAY, MICROS_PER_HOUR, parse_ts,
-                                         pct, risk_band, risk_double, rounded_days,
-                                         ts_lit)
+from consentry.functions.columns import (AS_OF, avg_risk, count_where, days_after, days_before,
+                                         full_name, half_away_ratio, micros_between,
+                                         MICROS_PER_HOUR, parse_ts, pct, risk_band, risk_double,
+                                         rounded_days, ts_lit)
 from consentry.plans.common import credential_owners, distinct_logs
 from consentry.sources.registry import Registry, registry_job
 
