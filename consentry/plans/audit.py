@@ -361,3 +361,43 @@ def request_bursts(reg: Registry, gap_seconds: int = 300, min_requests: int = 3)
         .alias("span_seconds"),
         F.col("request_count").cast("long").alias("request_count"),
         F.col("denied").cast("long").alias("denied"), "avg_risk")
+
+
+CONSENT_BLOCK_MICROS = 30 * 86_400_000_000  # thirty days of grants per task at most
+
+
+@registry_job
+def consent_timeline(reg: Registry) -> DataFrame:
+    """Every consent as a period of validity, for answering what a citizen
+    had consented to at any moment.
+
+    A consent runs from its grant until the first of: its revocation (for a
+    REVOKED consent), its expiry, or the next grant for the same citizen,
+    category and organisation type (NULL type its own kind), which takes
+    over as the latest consent.  ``valid_to`` is NULL while it is open.
+
+    The next grant is found per thirty days of grants with a carry between
+    blocks, so a citizen with very many consents is spread over tasks.
+    """
+    cons = reg.consent_records.select(
+        "consent_id", "citizen_id", "data_category_id", "entity_type", "consent_status",
+        "granted_date", "expiry_date", "revoked_date")
+    at = F.unix_micros(F.col("granted_date").cast("timestamp"))
+    keyed = (cons.where(F.col("granted_date").isNotNull())
+             .withColumn("_type", F.coalesce(F.col("entity_type"), F.lit("")))
+             .withColumn("_type_set", F.col("entity_type").isNotNull())
+             .withColumn("_back", -at).withColumn("_tie", -F.col("consent_id"))
+             .withColumn("_at", at))
+    # The previous row in reversed time is the next grant.
+    nxt = previous_value(keyed, ["citizen_id", "data_category_id", "_type", "_type_set"],
+                         "_back", "_at", "_next", block=CONSENT_BLOCK_MICROS, tiebreak="_tie")
+    next_grant = F.timestamp_micros(F.col("_next")).cast("timestamp_ntz")
+    revoked = F.when(F.col("consent_status") == "REVOKED", F.col("revoked_date"))
+    valid_to = F.least(revoked, F.col("expiry_date"), next_grant)
+    reason = (F.when(valid_to.isNull(), F.lit(None).cast("string"))
+              .when(valid_to == revoked, F.lit("REVOKED"))
+              .when(valid_to == F.col("expiry_date"), F.lit("EXPIRED"))
+              .otherwise(F.lit("SUPERSEDED")))
+    return nxt.select("consent_id", "citizen_id", "data_category_id", "entity_type",
+                      "consent_status", F.col("granted_date").alias("valid_from"),
+                      valid_to.alias("valid_to"), reason.alias("end_reason"))
