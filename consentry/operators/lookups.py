@@ -89,6 +89,48 @@ def consent_status_of(probes: DataFrame, reg: Registry, as_of: str = AS_OF,
     ).drop("_cat", "expiry_date", "_found")
 
 
+def consent_status_for_type(probes: DataFrame, reg: Registry, as_of, type_col: str,
+                            category_col: str = "data_category",
+                            citizen_col: str = "citizen_id") -> DataFrame:
+    """Add ``consent_status`` for probes that each carry their own requester
+    type in ``type_col``: the latest consent whose type is NULL or equal to
+    it (a NULL requester type matches every consent).
+
+    The latest consent of a citizen and category per stored type is reduced
+    first; a probe then takes the later of its type's latest and the
+    any-type latest, so no probe meets more than three rows.
+    """
+    cats = F.broadcast(reg.data_categories.select(
+        F.col("category_name").alias(category_col), F.col("category_id").alias("_cat")))
+    order = F.struct(F.col("granted_date"), F.col("consent_id"))
+    per_type = (reg.consent_records
+                .groupBy(F.col("citizen_id").alias(citizen_col),
+                         F.col("data_category_id").alias("_cat"), "entity_type")
+                .agg(F.max_by(F.struct(order.alias("o"), F.col("consent_status"),
+                                       F.col("expiry_date")), order).alias("_latest")))
+    overall = (per_type.groupBy(citizen_col, "_cat")
+               .agg(F.max_by(F.col("_latest"), F.col("_latest.o")).alias("_all")))
+    any_type = per_type.where(F.col("entity_type").isNull()).select(
+        citizen_col, "_cat", F.col("_latest").alias("_any"))
+    same_type = per_type.where(F.col("entity_type").isNotNull()).select(
+        citizen_col, "_cat", F.col("entity_type").alias(type_col), F.col("_latest").alias("_own"))
+    joined = (probes.join(cats, category_col, "left")
+              .join(any_type, [citizen_col, "_cat"], "left")
+              .join(same_type, [citizen_col, "_cat", type_col], "left")
+              .join(overall, [citizen_col, "_cat"], "left"))
+    later = F.when(F.col("_own").isNull(), F.col("_any")) \
+        .when(F.col("_any").isNull(), F.col("_own")) \
+        .when(F.col("_own.o") > F.col("_any.o"), F.col("_own")).otherwise(F.col("_any"))
+    chosen = F.when(F.col(type_col).isNull(), F.col("_all")).otherwise(later)
+    picked = joined.withColumn("_pick", chosen)
+    return picked.withColumn(
+        "consent_status",
+        F.when(F.col("_pick").isNull(), F.lit("NOT_FOUND"))
+        .otherwise(effective_status(F.col("_pick.consent_status"), F.col("_pick.expiry_date"),
+                                    as_of))
+    ).drop("_cat", "_any", "_own", "_all", "_pick")
+
+
 @registry_job
 def check_consent(reg: Registry, as_of: str = AS_OF, entity_type: str | None = None) -> DataFrame:
     """For every request, the status of the latest matching consent of its citizen."""

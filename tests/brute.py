@@ -61,8 +61,9 @@ def risk(history: pd.DataFrame, entity_id, digital_id, at) -> int:
     return 3 * min(n, 10) + 6 * min(d, 5) + 20 * night + 2 * min(e, 10)
 
 
-def submit_one_by_one(folder: str) -> pd.DataFrame:
-    """Apply SUBMIT commands one at a time in command_seq order."""
+def submit_one_by_one(folder: str, match_entity_type: bool = False) -> pd.DataFrame:
+    """Apply SUBMIT commands one at a time in command_seq order; with
+    ``match_entity_type`` only consents for any type or the requester's type count."""
     cmds = read(folder, "request_commands")
     cmds = cmds[cmds.command_type == "SUBMIT"].drop_duplicates("command_seq") \
         .sort_values("command_seq")
@@ -85,8 +86,13 @@ def submit_one_by_one(folder: str) -> pd.DataFrame:
         elif cred.empty or cred.is_active.iloc[0] != "Y":
             error = "CREDENTIAL_INVALID"
         else:
+            rtype = None
+            if match_entity_type:
+                row = entities[entities.entity_id == c.entity_id]
+                rtype = None if row.empty or pd.isna(row.entity_type.iloc[0]) \
+                    else row.entity_type.iloc[0]
             cs = consent_status(consents, categories, cred.citizen_id.iloc[0],
-                                c.data_category, at)
+                                c.data_category, at, rtype)
             if cs != "GRANTED":
                 error = "CONSENT_" + (cs or "")
         if error:
