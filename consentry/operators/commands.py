@@ -109,8 +109,10 @@ def dedupe_command_feeds(reg: Registry) -> DataFrame:
 SEQ_BLOCK = 1 << 16
 
 
-def with_late_flag(cmds: DataFrame) -> DataFrame:
-    """Add ``late``: the largest command_ts among smaller command_seq is later."""
+def with_latest_before(cmds: DataFrame, name: str = "latest_before") -> DataFrame:
+    """Add the largest command_ts among commands with a smaller command_seq
+    (NULL for the first), as a prefix maximum per block of sequence numbers
+    carried across blocks, so no window holds a whole feed."""
     from pyspark.sql import Window
     blocked = cmds.withColumn("_block", F.floor(F.col("command_seq") / SEQ_BLOCK))
     block_max = blocked.groupBy("_block").agg(F.max("command_ts").alias("_bmax"))
@@ -121,7 +123,30 @@ def with_late_flag(cmds: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     flagged = (blocked.withColumn("_prev_in", F.max("command_ts").over(in_block))
                .join(F.broadcast(before_block), "_block", "left"))
-    latest_before = F.greatest(F.col("_prev_in"), F.col("_prev_blocks"))
-    return flagged.withColumn("late", F.coalesce(latest_before > F.col("command_ts"),
-                                                 F.lit(False))) \
+    return flagged.withColumn(name, F.greatest(F.col("_prev_in"), F.col("_prev_blocks"))) \
                   .drop("_block", "_prev_in", "_prev_blocks")
+
+
+def with_late_flag(cmds: DataFrame) -> DataFrame:
+    """Add ``late``: the largest command_ts among smaller command_seq is later."""
+    return (with_latest_before(cmds, "_latest")
+            .withColumn("late", F.coalesce(F.col("_latest") > F.col("command_ts"), F.lit(False)))
+            .drop("_latest"))
+
+
+@registry_job
+def late_commands(reg: Registry) -> DataFrame:
+    """Commands of both feeds that arrived after a later-stamped command, with
+    how late they were: the gap between the latest earlier-arrived stamp and
+    their own.  Such commands are applied in arrival order, so their outcome
+    may differ from what their time stamp suggests."""
+    parts = []
+    for feed, table in (("citizen", "citizen_commands"), ("request", "request_commands")):
+        cmds = (reg.table(table).select("command_seq", "command_type", "command_ts")
+                .dropDuplicates(["command_seq"]))
+        late = with_latest_before(cmds).where(F.col("latest_before") > F.col("command_ts"))
+        seconds = (F.unix_micros(F.col("latest_before").cast("timestamp"))
+                   - F.unix_micros(F.col("command_ts").cast("timestamp"))) / F.lit(1_000_000.0)
+        parts.append(late.select(F.lit(feed).alias("feed"), "command_seq", "command_type",
+                                 "command_ts", "latest_before", seconds.alias("late_seconds")))
+    return parts[0].unionByName(parts[1])
