@@ -349,3 +349,34 @@ def daily_access_metrics(reg: Registry, out_dir: str | None = None) -> DataFrame
     return reg.spark.read.parquet(path).select(
         "access_day", "entity_id", "total", "approved", "denied", "pending", "avg_risk",
         "max_risk", "min_risk")
+
+
+@registry_job
+def approval_latency(reg: Registry, accuracy: int = 10_000) -> DataFrame:
+    """How long reviews take: per organisation and month of request, the
+    reviewed requests and the hours from request to review decision (mean,
+    median and 90th percentile), plus reviews stamped before their request.
+
+    The percentiles come from a mergeable sketch (``percentile_approx`` at
+    ``accuracy``), so each task keeps a bounded summary however many
+    requests one organisation has in a month; the mean is exact.
+    """
+    req = reg.access_requests.where(F.col("approval_date").isNotNull()).select(
+        "entity_id", F.trunc(F.to_date("request_date"), "month").alias("month"),
+        (F.unix_micros(F.col("approval_date").cast("timestamp"))
+         - F.unix_micros(F.col("request_date").cast("timestamp"))).alias("_us"))
+    ordered = req.where(F.col("_us") >= 0)
+    hours = F.col("_us") / F.lit(3_600_000_000.0)
+    g = ordered.groupBy("entity_id", "month").agg(
+        F.count(F.lit(1)).alias("reviewed"), F.sum("_us").alias("_sum"),
+        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"))
+    backwards = req.where(F.col("_us") < 0).groupBy("entity_id", "month").agg(
+        F.count(F.lit(1)).alias("reviewed_before_request"))
+    return (g.join(backwards, ["entity_id", "month"], "full")
+            .select("entity_id", "month",
+                    F.coalesce("reviewed", F.lit(0)).cast("long").alias("reviewed"),
+                    half_away_ratio(F.col("_sum"), F.col("reviewed") * 3_600_000_000, 2)
+                    .alias("mean_hours"),
+                    F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"),
+                    F.coalesce("reviewed_before_request", F.lit(0)).cast("long")
+                    .alias("reviewed_before_request")))
