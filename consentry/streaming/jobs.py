@@ -148,7 +148,7 @@ def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
-                block_seqs: int = DEFAULT_BLOCK_SEQS) -> None:
+                block_seqs: int = DEFAULT_BLOCK_SEQS, match_entity_type: bool = False) -> None:
     """Admit, score and decide the SUBMIT commands of one micro-batch.
 
     Commands already decided by an earlier micro-batch (resent copies) are
@@ -168,7 +168,8 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
         history = history.unionByName(admitted_before.select(*hist_cols))
 
     # Decide once (reliable checkpoint) so that every output agrees.
-    decided = decide_submissions(reg, cmds, history, block_seqs).checkpoint(eager=True)
+    decided = decide_submissions(reg, cmds, history, block_seqs,
+                                 match_entity_type).checkpoint(eager=True)
     top = history.agg(F.max("request_id")).first()[0]
     base = int(top) if top is not None else KEY_START["access_requests"] - 1
     keyed = assign_new_keys(decided.where(F.col("error").isNull()).select("command_seq"),
@@ -187,13 +188,14 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
 
 def start_request_admission(reg: Registry, source: str, folder: str,
                             available_now: bool = True, max_files_per_trigger: int | None = None,
-                            block_seqs: int = DEFAULT_BLOCK_SEQS) -> StreamingQuery:
+                            block_seqs: int = DEFAULT_BLOCK_SEQS,
+                            match_entity_type: bool = False) -> StreamingQuery:
     """Start admitting submission commands arriving in ``source``, one
     micro-batch at a time in arrival order."""
     commands = read_stream(reg.spark, source, "request_commands", max_files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        admit_batch(reg, batch, batch_id, folder, block_seqs)
+        admit_batch(reg, batch, batch_id, folder, block_seqs, match_entity_type)
 
     w = commands.writeStream.foreachBatch(run).option("checkpointLocation",
                                                      f"{folder}/_checkpoints/admission")
