@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import tempfile
 import uuid
 
@@ -83,16 +84,15 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local run or a test) is a fresh local
-    folder created and registered.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    without it the job stops here, since a folder on one machine would scatter
+    its outputs.  A local session (as in tests) gets a fresh local folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="consentry-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
