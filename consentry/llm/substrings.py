@@ -11,7 +11,8 @@ at once or holding the corpus in one place:
 2. Only suffixes near a repeated sample can tie over ``size`` bytes.  They are
    dealt into buckets by those bytes, and each bucket is sorted on its own.
 
-Strings are compared by 64-bit hashes.  A task holds one bucket, whose number
+Strings are compared by 64-bit hashes, whose first byte the bucket stands for.
+Samples, which only say where to look, make do with five bytes.  A task holds one bucket, whose number
 grows with the corpus.  Copies that lie together are settled there and sent on
 once, so a passage that a third of all texts share does not fill a bucket.
 """
@@ -22,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.llm.storage import table
@@ -74,13 +76,21 @@ def _sampled(size: int, count: int) -> np.ndarray:
     return places[:np.searchsorted(places, count)]
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Numbers byte by byte of equal weight, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def _sample_places(numbers: np.ndarray) -> np.ndarray:
+    """Places of the cover's positions with these numbers."""
+    return numbers // len(COVER) * PERIOD + COVER[numbers % len(COVER)]
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _planes(values: np.ndarray, first: int = 0, last: int = 8) -> bytes:
+    """Bytes ``first`` to ``last`` of 64-bit numbers, all of one weight together,
+    which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, first:last].T).tobytes()
+
+
+def _from_planes(data: bytes, count: int, kind: type) -> np.ndarray:
+    out = np.zeros((count, 8), np.uint8)
+    out[:, :len(data) // max(count, 1)] = np.frombuffer(data, np.uint8).reshape(-1, count).T
+    return out.view(kind).ravel()
 
 
 def _pack(starts: np.ndarray) -> bytes:
@@ -95,9 +105,11 @@ def _unpack(packed) -> np.ndarray:
     return np.unique(np.concatenate(lists))
 
 
-def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], buckets: int) -> Iterator[tuple]:
+def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], buckets: int,
+          lowest: int) -> Iterator[tuple]:
     """Rows of ``DEALT`` for some texts: strings that already repeat among them,
-    marked by missing hashes, and each distinct string once for its bucket."""
+    marked by missing hashes, and each distinct string once for its bucket, with
+    its hash from byte ``lowest`` on."""
     text = np.repeat(np.arange(len(keys)), [len(s) for s in starts])
     start, value = np.concatenate(starts), np.concatenate(hashes)
     order = np.argsort(value, kind="stable")
@@ -111,7 +123,7 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
         texts, counts = np.unique(text[some], return_counts=True)
         steps = np.diff(start[some], prepend=0).astype(np.int64)
         return (bucket, names[texts].tobytes(), counts.astype(np.int64).tobytes(), _planes(steps),
-                None if known else _planes(value[some]))
+                None if known else _planes(value[some], lowest, 7))
 
     if repeated.any():
         some = np.flatnonzero(repeated)
@@ -127,12 +139,13 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
 
 def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     """Sort one bucket; the starts, text by text, of strings that occur twice."""
-    values = [None if h is None else _from_planes(h, np.uint64) for h in bucket["hashes"]]
+    sizes = [int(np.frombuffer(c, np.int64).sum()) for c in bucket["counts"]]
+    values = [None if h is None else _from_planes(h, n, np.uint64) for h, n in zip(bucket["hashes"], sizes)]
     ranked = np.sort(np.concatenate([np.zeros(0, np.uint64), *(v for v in values if v is not None)]))
     twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
     keys, found = [], []
-    for texts, counts, starts, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], values):
-        names, start = np.frombuffer(texts, np.int64), np.cumsum(_from_planes(starts, np.int64))
+    for texts, counts, starts, size, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], sizes, values):
+        names, start = np.frombuffer(texts, np.int64), np.cumsum(_from_planes(starts, size, np.int64))
         if value is None:
             some = np.ones(len(start), bool)
         elif len(twice):
@@ -149,17 +162,34 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"text_key": np.array(keys, np.int64), "starts": found})
 
 
+def _packed_text(text: Column) -> Column:
+    """Texts as compressed UTF-8, for the one time they move."""
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for texts in batches:
+            yield pd.Series([packer.compress((t or "").encode()) for t in texts], dtype=object)
+
+    return pack(text)
+
+
+def _bytes(text: str | bytes | None) -> bytes:
+    return zstandard.decompress(text) if isinstance(text, bytes) else (text or "").encode()
+
+
 def _dealing(length: int, size: int, buckets: int):
     """Deals the strings of ``length`` bytes at picked starts: the cover's, or
-    those near the repeated samples that a column ``near`` lists."""
+    those near the repeated samples that a column ``near`` numbers."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashed = Hasher(length)
-        keys, starts, hashes, held = [], [], [], 0
+        keys, starts, hashes, held, lowest = [], [], [], 0, 2
         names = [c.split()[0] for c in DEALT.split(", ")]
         for batch in batches:
-            near = batch["near"] if "near" in batch else [None] * len(batch)
+            near = [None] * len(batch)
+            if "near" in batch:
+                near, lowest = batch["near"], 0
             for key, text, around in zip(batch["text_key"], batch["text"], near):
-                raw = np.frombuffer((text or "").encode(), np.uint8)
+                raw = np.frombuffer(_bytes(text), np.uint8)
                 count = len(raw) - size + 1
                 if count < 1:
                     continue
@@ -167,21 +197,21 @@ def _dealing(length: int, size: int, buckets: int):
                     some = _sampled(size, len(raw) - length + 1)
                 else:
                     change = np.zeros(len(raw) + 1, np.int32)
-                    places = _unpack(around)
+                    places = _sample_places(_unpack(around))
                     np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)
                     np.add.at(change, places + 1, -1)
                     some = np.flatnonzero(np.cumsum(change[:count]))
                 if not len(some):
                     continue
                 keys.append(key)
-                starts.append(some)
+                starts.append(np.arange(len(some)) if around is None else some)
                 hashes.append(hashed(raw, some))
                 held += 8 * len(some)
                 if held > BYTES_AT_ONCE:
-                    yield pd.DataFrame(_deal(keys, starts, hashes, buckets), columns=names)
+                    yield pd.DataFrame(_deal(keys, starts, hashes, buckets, lowest), columns=names)
                     keys, starts, hashes, held = [], [], [], 0
         if keys:
-            yield pd.DataFrame(_deal(keys, starts, hashes, buckets), columns=names)
+            yield pd.DataFrame(_deal(keys, starts, hashes, buckets, lowest), columns=names)
 
     return deal
 
@@ -191,7 +221,7 @@ def _without(size: int):
         for batch in batches:
             rows = []
             for doc, text, found in zip(batch["doc_id"], batch["text"], batch["repeats"]):
-                raw = (text or "").encode()
+                raw = _bytes(text)
                 if found is None:
                     rows.append((doc, len(raw), [], raw))
                     continue
@@ -217,16 +247,16 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, key: str = "doc_id", text:
     if size < PERIOD + 8:
         raise ValueError(f"strings must have at least {PERIOD + 8} bytes")
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    # Both joins below read this one shuffle of the texts.
-    keyed = docs.select(F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key"),
-                        F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    text_key = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key")
+    # Both joins below read one shuffle of these rows.
+    keyed = docs.select(text_key, F.col(key).cast("string").alias("doc_id"), _packed_text(F.col(text)).alias("text"))
 
     def repeats(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         return (rows.mapInPandas(_dealing(length, size, buckets), DEALT)
                 .groupBy("bucket").applyInPandas(_repeats, REPEATED)
                 .groupBy("text_key").agg(F.collect_set("starts").alias("found")))
 
-    samples = repeats(keyed, size - PERIOD + 1, 1 + total // SAMPLED_BYTES_PER_BUCKET)
+    samples = repeats(docs.select(text_key, F.col(text).alias("text")), size - PERIOD + 1, 1 + total // SAMPLED_BYTES_PER_BUCKET)
     near = keyed.join(samples.withColumnRenamed("found", "near"), "text_key")
     found = repeats(near, size, 1 + total // BYTES_PER_BUCKET)
     return keyed.join(found.withColumnRenamed("found", "repeats"), "text_key", "left").mapInPandas(_without(size), RESULT)
