@@ -12,7 +12,7 @@ at once or holding the corpus in one place:
    dealt into buckets by those bytes, and each bucket is sorted on its own.
 
 Strings are compared by 64-bit hashes, whose first byte the bucket stands for.
-Samples, which only say where to look, make do with five bytes.  A task holds one bucket, whose number
+Samples, which only say where to look, make do with four bytes.  A task holds one bucket, whose number
 grows with the corpus.  Copies that lie together are settled there and sent on
 once, so a passage that a third of all texts share does not fill a bucket.
 """
@@ -33,7 +33,7 @@ from consentry.llm.words import mixed
 SIZE = 200
 # Every number from 0 to 132 is a difference of two of these, modulo 133.
 COVER, PERIOD = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]), 133
-SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 32 << 20, 8 << 20
+SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 32 << 20, 12 << 20
 BYTES_AT_ONCE = 16 << 20
 PIECE = 1 << 18
 
@@ -122,6 +122,8 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
     def row(bucket: int, some: np.ndarray, known: bool) -> tuple:
         texts, counts = np.unique(text[some], return_counts=True)
         steps = np.diff(start[some], prepend=0).astype(np.int64)
+        firsts = np.cumsum(counts) - counts
+        steps[firsts] = start[some[firsts]]  # each text counts from its own beginning
         return (bucket, names[texts].tobytes(), counts.astype(np.int64).tobytes(), _planes(steps),
                 None if known else _planes(value[some], lowest, 7))
 
@@ -145,7 +147,10 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
     keys, found = [], []
     for texts, counts, starts, size, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], sizes, values):
-        names, start = np.frombuffer(texts, np.int64), np.cumsum(_from_planes(starts, size, np.int64))
+        names, counts = np.frombuffer(texts, np.int64), np.frombuffer(counts, np.int64)
+        steps = _from_planes(starts, size, np.int64)
+        start, firsts = np.cumsum(steps), np.cumsum(counts) - counts
+        start -= np.repeat(start[firsts] - steps[firsts], counts)
         if value is None:
             some = np.ones(len(start), bool)
         elif len(twice):
@@ -153,7 +158,7 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
             some = twice[np.minimum(place, len(twice) - 1)] == value
         else:
             continue
-        text = np.repeat(np.arange(len(names)), np.frombuffer(counts, np.int64))[some]
+        text = np.repeat(np.arange(len(names)), counts)[some]
         start = start[some]
         cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1)) if len(text) else []
         for low, high in zip(cuts[:-1], cuts[1:]):
@@ -182,7 +187,7 @@ def _dealing(length: int, size: int, buckets: int):
     those near the repeated samples that a column ``near`` numbers."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashed = Hasher(length)
-        keys, starts, hashes, held, lowest = [], [], [], 0, 2
+        keys, starts, hashes, held, lowest = [], [], [], 0, 3
         names = [c.split()[0] for c in DEALT.split(", ")]
         for batch in batches:
             near = [None] * len(batch)
