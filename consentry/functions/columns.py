@@ -80,22 +80,27 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 def half_away_ratio(num: Column, den: Column | int, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places``, as a double.
 
-    Integer arithmetic: exact for the long numerators used here (counts,
-    hundredths, microseconds).  NULL when ``den`` is 0 or NULL.
+    Exact in wide decimals: sums over a group of any size fit.  NULL when
+    ``den`` is 0 or NULL.
     """
-    den_c = den if isinstance(den, Column) else F.lit(int(den))
-    den_c = den_c.cast("long")
+    den_c = (den if isinstance(den, Column) else F.lit(int(den))).cast("decimal(28,0)")
     scale = 10 ** places
-    num_l = num.cast("long")
-    q = _intdiv(F.abs(num_l) * (2 * scale) + den_c, den_c * 2)
-    value = F.signum(num_l) * q / F.lit(float(scale))
+    num_c = num.cast("decimal(28,0)")
+    over = (F.abs(num_c) * F.lit(2 * scale).cast("decimal(7,0)") + den_c).cast("decimal(37,0)")
+    twice = (den_c * F.lit(2).cast("decimal(1,0)")).cast("decimal(29,0)")
+    whole = (over - F.pmod(over, twice)).cast("decimal(37,0)") / twice
+    value = F.signum(num_c) * whole.cast("long") / F.lit(float(scale))
     return F.when(den_c != 0, value)
 
 
-def _intdiv(a: Column, b: Column) -> Column:
-    """Floor division of a non-negative long by a positive long, exactly."""
-    exact = (a - F.pmod(a, b)).cast("decimal(20,0)") / b.cast("decimal(20,0)")
-    return exact.cast("long")
+def wide_sum(value: Column | str) -> Column:
+    """Sum of whole numbers that cannot overflow however large the group."""
+    return F.sum(_c(value).cast("decimal(20,0)"))
+
+
+def hours_in_micros(count: Column | str) -> Column:
+    """``count`` hours in microseconds, as a wide whole number."""
+    return _c(count).cast("decimal(15,0)") * F.lit(MICROS_PER_HOUR).cast("decimal(10,0)")
 
 
 def frac_days(start: Column | str, end: Column | str) -> Column:

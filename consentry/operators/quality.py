@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from consentry.functions.columns import AS_OF, ts_lit
 from consentry.schemas import (DEFAULTS, DOMAINS, FOREIGN_KEYS, MAX_LENGTH, NOT_NULL, ORDERS,
@@ -112,9 +113,18 @@ def orphan_rows(reg: Registry, tables: dict[str, DataFrame] | None = None) -> Da
 
 
 @registry_job
-def check_row_rules(reg: Registry) -> DataFrame:
-    """Rows breaking a declared row rule, one row per (table, row key, rule)."""
-    parts = [broken_rules(normalised(reg, t), t) for t in REGISTRY_TABLES]
+def check_row_rules(reg: Registry, out_dir: str | None = None) -> DataFrame:
+    """Split each table by the declared row rules and list what was broken, one
+    row per (table, row key, rule).  Valid rows are written to
+    ``<out_dir>/<table>/quarantined=false``, the others beside them."""
+    out = out_dir or reg.output_dir("check_row_rules")
+    parts = []
+    for t in REGISTRY_TABLES:
+        broken = reduce(Column.__or__, (F.coalesce(cond, F.lit(False)) for _, cond in row_rule_checks(t)))
+        path = write_parquet(normalised(reg, t).withColumn("quarantined", broken), f"{out}/{t}", ["quarantined"])
+        schema = StructType([*SCHEMAS[t].fields, StructField("quarantined", BooleanType())])
+        split = reg.spark.read.schema(schema).parquet(path)
+        parts.append(broken_rules(split.where("quarantined"), t))
     return reduce(DataFrame.unionByName, parts).dropDuplicates()
 
 

@@ -118,7 +118,8 @@ def _fingerprint(df: DataFrame, key: str) -> DataFrame:
     """(key, fp): a SHA-256 of each row's other columns, so comparing two
     snapshots shuffles a key and 32 bytes per row, not whole rows (audit
     log payloads run to several KB)."""
-    others = [c for c in df.columns if c != key]
+    others = [F.unix_micros(F.col(c).cast("timestamp")).alias(c) if t.startswith("timestamp") else c
+              for c, t in df.dtypes if c != key]  # JSON would cut times to milliseconds
     return df.select(key, F.unhex(F.sha2(F.to_json(F.struct(*others)), 256)).alias("fp"))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from consentry.functions.columns import (AS_OF, RISK_CRITICAL, RISK_HIGH, avg_risk, count_where,
-                                         days_after, days_before, frac_days, half_away_ratio,
+                                         days_after, days_before, frac_days, half_away_ratio, hours_in_micros, wide_sum,
                                          months_before, parse_ts, pct, risk_band, risk_double,
                                          micros_between, MICROS_PER_HOUR, ts_lit)
-from consentry.plans.common import credential_owners, distinct_logs
+from consentry.plans.common import distinct_logs, with_owners
 from consentry.plans.retrieval import _fanout_per_entity
 from consentry.sources.registry import Registry, registry_job
 
@@ -114,8 +114,7 @@ def high_risk_review_queue(reg: Registry) -> DataFrame:
            .select("request_id", "entity_id", "digital_id", "request_date", "data_category",
                    "purpose", "risk_score"))
     ents = reg.authorized_entities.select("entity_id", "entity_name", "entity_type")
-    joined = req.join(ents, "entity_id", "inner").join(
-        credential_owners(reg, with_national_id=True), "digital_id", "inner")
+    joined = req.join(ents, "entity_id", "inner").transform(with_owners, reg, with_national_id=True)
     prio = F.when(F.col("risk_score") >= F.lit(RISK_CRITICAL), "CRITICAL").otherwise("HIGH")
     return (joined.select("request_id", "request_date", "entity_name", "entity_type",
                           "citizen_name", "national_id", "data_category", "purpose",
@@ -214,7 +213,7 @@ def citizen_access_history_view(reg: Registry) -> DataFrame:
                                      "request_date", "request_status")
     ents = reg.authorized_entities.select("entity_id", "entity_name")
     logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result")
-    j = (req.join(credential_owners(reg), "digital_id", "inner")
+    j = (req.transform(with_owners, reg)
          .join(ents, "entity_id", "inner")
          .join(logs, "request_id", "left"))
     outcome = (F.when(F.col("request_status") == "DENIED", "ACCESS DENIED")
@@ -299,10 +298,10 @@ def alert_response_times(reg: Registry, as_of: str = AS_OF, days: int = 30) -> D
     g = a.groupBy("alert_type", "severity").agg(
         F.count(F.lit(1)).alias("total"),
         count_where(F.col("status").isin("RESOLVED", "FALSE_POSITIVE")).alias("resolved"),
-        F.sum(micros).alias("_sum"), F.count(micros).alias("_n"),
+        wide_sum(micros).alias("_sum"), F.count(micros).alias("_n"),
         F.min(micros).alias("_min"), F.max(micros).alias("_max"))
     return (g.select("alert_type", "severity", "total", "resolved",
-                     half_away_ratio(F.col("_sum"), F.col("_n") * MICROS_PER_HOUR, 2)
+                     half_away_ratio(F.col("_sum"), hours_in_micros("_n"), 2)
                      .alias("avg_hours"),
                      half_away_ratio(F.col("_min"), F.lit(MICROS_PER_HOUR), 2).alias("min_hours"),
                      half_away_ratio(F.col("_max"), F.lit(MICROS_PER_HOUR), 2).alias("max_hours"),
@@ -365,18 +364,14 @@ def approval_latency(reg: Registry, accuracy: int = 10_000) -> DataFrame:
         "entity_id", F.trunc(F.to_date("request_date"), "month").alias("month"),
         (F.unix_micros(F.col("approval_date").cast("timestamp"))
          - F.unix_micros(F.col("request_date").cast("timestamp"))).alias("_us"))
-    ordered = req.where(F.col("_us") >= 0)
-    hours = F.col("_us") / F.lit(3_600_000_000.0)
-    g = ordered.groupBy("entity_id", "month").agg(
-        F.count(F.lit(1)).alias("reviewed"), F.sum("_us").alias("_sum"),
-        F.percentile_approx(hours, [0.5, 0.9], accuracy).alias("_q"))
-    backwards = req.where(F.col("_us") < 0).groupBy("entity_id", "month").agg(
-        F.count(F.lit(1)).alias("reviewed_before_request"))
-    return (g.join(backwards, ["entity_id", "month"], "full")
-            .select("entity_id", "month",
-                    F.coalesce("reviewed", F.lit(0)).cast("long").alias("reviewed"),
-                    half_away_ratio(F.col("_sum"), F.col("reviewed") * 3_600_000_000, 2)
+    waited = F.when(F.col("_us") >= 0, F.col("_us"))
+    g = req.groupBy("entity_id", "month").agg(
+        F.count(waited).alias("reviewed"), wide_sum(waited).alias("_sum"),
+        F.percentile_approx(waited / F.lit(float(MICROS_PER_HOUR)), [0.5, 0.9], accuracy)
+        .alias("_q"),
+        count_where(F.col("_us") < 0).alias("reviewed_before_request"))
+    return g.select("entity_id", "month", "reviewed",
+                    half_away_ratio(F.col("_sum"), hours_in_micros("reviewed"), 2)
                     .alias("mean_hours"),
                     F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"),
-                    F.coalesce("reviewed_before_request", F.lit(0)).cast("long")
-                    .alias("reviewed_before_request")))
+                    "reviewed_before_request")

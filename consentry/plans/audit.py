@@ -14,7 +14,7 @@ from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where
                                          upper_date)
 from consentry.functions.sequences import previous_value, running_sum_before
 from consentry.plans.analytics import severity_rank
-from consentry.plans.common import credential_owners, distinct_logs
+from consentry.plans.common import distinct_logs, wanted, with_owners
 from consentry.sources.registry import Registry, registry_job
 
 
@@ -30,7 +30,7 @@ def request_audit_trail(reg: Registry, request_id: int | None = None) -> DataFra
     logs = distinct_logs(reg, "action_type", "action_timestamp", "action_by", "action_result",
                          "denial_reason")
     j = (req.join(ents, "entity_id", "inner")
-         .join(credential_owners(reg, with_national_id=True), "digital_id", "inner")
+         .transform(with_owners, reg, with_national_id=True)
          .join(logs, "request_id", "left"))
     return (j.select("request_id", "request_date", "entity_name", "entity_type", "citizen_name",
                      "national_id", "data_category", "purpose", "request_status",
@@ -57,7 +57,7 @@ def denied_attempts(reg: Registry, as_of: str = AS_OF, days: int = 30,
     req = reg.access_requests.select("request_id", "entity_id", "digital_id", "data_category")
     ents = reg.authorized_entities.select("entity_id", "entity_name", "entity_type")
     j = (logs.join(req, "request_id", "inner").join(ents, "entity_id", "inner")
-         .join(credential_owners(reg), "digital_id", "inner"))
+         .transform(with_owners, reg))
     return (j.select("log_id", "action_timestamp", "action_by", "denial_reason", "ip_address",
                      "request_id", "entity_name", "entity_type", "citizen_name", "data_category")
             .orderBy(F.col("action_timestamp").desc(), "log_id"))
@@ -94,7 +94,7 @@ def entity_audit_log(reg: Registry, entity_id: int | None = None) -> DataFrame:
     req = req.select("request_id", "entity_id", "digital_id", "request_date", "data_category",
                      "request_status", "risk_score")
     logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result")
-    j = (req.join(credential_owners(reg), "digital_id", "inner")
+    j = (req.transform(with_owners, reg)
          .join(logs, "request_id", "left"))
     return (j.select("entity_id", "request_id", "request_date", "citizen_name", "data_category",
                      "request_status", risk_double().alias("risk_score"), "log_id",
@@ -150,8 +150,8 @@ def violation_investigations(reg: Registry, as_of: str = AS_OF, days: int = 90)
     """Violations of the last ``days`` days with organisation, request, citizen and detail."""
     v = reg.violations.where(F.col("violation_date") >= days_before(as_of, days))
     ents = reg.authorized_entities.select("entity_id", "entity_name")
-    req = reg.access_requests.select("request_id", "digital_id",
-                                     F.col("purpose").alias("request_purpose"))
+    req = wanted(reg.access_requests, v, "request_id").select(
+        "request_id", "digital_id", F.col("purpose").alias("request_purpose"))
     ids = reg.digital_ids.select("digital_id", "citizen_id")
     people = reg.citizens.select("citizen_id", full_name().alias("citizen_affected"))
     j = (v.join(ents, "entity_id", "inner")
@@ -175,12 +175,14 @@ def alert_investigations(reg: Registry, as_of: str = AS_OF, days: int = 30) -> D
     """Alerts of the last ``days`` days with citizen, request and organisation."""
     a = reg.alerts.where(F.col("alert_date") >= days_before(as_of, days))
     people = reg.citizens.select("citizen_id", full_name().alias("citizen_name"))
-    req = reg.access_requests.select("request_id", "entity_id")
+    req = wanted(reg.access_requests, a, "request_id").select(
+        "request_id", "entity_id", F.col("request_id").alias("known_request"))
     ents = reg.authorized_entities.select("entity_id", "entity_name")
     j = (a.join(people, "citizen_id", "left").join(req, "request_id", "left")
          .join(ents, "entity_id", "left"))
     return (j.select("alert_id", "alert_date", "alert_type", "severity", "status",
-                     "citizen_name", "request_id", "entity_name", "reviewed_by",
+                     "citizen_name", F.col("known_request").alias("request_id"), "entity_name",
+                     "reviewed_by",
                      rounded_hours(F.col("alert_date"), F.col("reviewed_date"), 2)
                      .alias("response_hours"), severity_rank().alias("_o"))
             .orderBy(F.col("alert_date").desc(), "_o", "alert_id").drop("_o"))
@@ -196,9 +198,9 @@ def transparency_report(reg: Registry, as_of: str = AS_OF, days: int = 365,
     people = reg.citizens.select("citizen_id")
     if citizen_id is not None:
         people = people.where(F.col("citizen_id") == citizen_id)
-    owners = ids.join(people, "citizen_id", "inner")
     ents = reg.authorized_entities.select("entity_id", "entity_name", "entity_type")
-    j = req.join(owners, "digital_id", "inner").join(ents, "entity_id", "inner")
+    j = (req.join(ids, "digital_id", "inner").join(people, "citizen_id", "inner")
+         .join(ents, "entity_id", "inner"))
     g = j.groupBy("citizen_id", "entity_name", "entity_type").agg(
         F.count(F.lit(1)).alias("request_count"), F.max("request_date").alias("last_request"),
         F.array_join(F.sort_array(F.collect_set("data_category")), ", ").alias("categories"),
@@ -263,7 +265,8 @@ def compliance_attestation(reg: Registry, as_of: str = AS_OF,
 
     def metric(name, col, target, passed):
         value = F.col(col)
-        text = F.concat(F.coalesce(F.format_string("%.2f", value), F.lit("")), F.lit("%"))
+        text = F.concat(F.when(value.isNull(), "").otherwise(F.format_string("%.2f", value)),
+                        F.lit("%"))
         status = F.when(F.coalesce(passed(value), F.lit(False)), "PASS").otherwise("FAIL")
         return F.struct(F.lit(name).alias("metric_name"), text.alias("current_value"),
                         F.lit(target).alias("required_target"), status.alias("compliance_status"))
@@ -367,23 +370,28 @@ CONSENT_BLOCK_MICROS = 30 * 86_400_000_000  # thirty days of grants per task at
 
 
 @registry_job
-def consent_timeline(reg: Registry) -> DataFrame:
+def consent_timeline(reg: Registry, as_of: str = AS_OF) -> DataFrame:
     """Every consent as a period of validity, for answering what a citizen
     had consented to at any moment.
 
-    A consent runs from its grant until the first of: its revocation (for a
-    REVOKED consent), its expiry, or the next grant for the same citizen,
-    category and organisation type (NULL type its own kind), which takes
-    over as the latest consent.  ``valid_to`` is NULL while it is open.
+    A consent runs from its grant (where missing, from when it was recorded)
+    until the first of: its revocation (for a REVOKED consent), its expiry, or
+    the next grant for the same citizen, category and organisation type (NULL
+    type its own kind), which takes over as the latest consent.  ``valid_to``
+    is NULL while it is open.  Gaps in the record never read as consent: a
+    REVOKED consent without a revocation date ends as it begins, and one stored
+    as EXPIRED has ended by ``as_of`` whatever its expiry says.
 
     The next grant is found per thirty days of grants with a carry between
     blocks, so a citizen with very many consents is spread over tasks.
     """
     cons = reg.consent_records.select(
         "consent_id", "citizen_id", "data_category_id", "entity_type", "consent_status",
-        "granted_date", "expiry_date", "revoked_date")
-    at = F.unix_micros(F.col("granted_date").cast("timestamp"))
-    keyed = (cons.where(F.col("granted_date").isNotNull())
+        F.coalesce("granted_date", "created_date").alias("valid_from"), "expiry_date",
+        "revoked_date")
+    at = F.unix_micros(F.col("valid_from").cast("timestamp"))
+    dated = F.col("valid_from").isNotNull()
+    keyed = (cons.where(dated)
              .withColumn("_type", F.coalesce(F.col("entity_type"), F.lit("")))
              .withColumn("_type_set", F.col("entity_type").isNotNull())
              .withColumn("_back", -at).withColumn("_tie", -F.col("consent_id"))
@@ -391,13 +399,17 @@ def consent_timeline(reg: Registry) -> DataFrame:
     # The previous row in reversed time is the next grant.
     nxt = previous_value(keyed, ["citizen_id", "data_category_id", "_type", "_type_set"],
                          "_back", "_at", "_next", block=CONSENT_BLOCK_MICROS, tiebreak="_tie")
+    nxt = nxt.unionByName(cons.where(~dated), allowMissingColumns=True)
     next_grant = F.timestamp_micros(F.col("_next")).cast("timestamp_ntz")
-    revoked = F.when(F.col("consent_status") == "REVOKED", F.col("revoked_date"))
-    valid_to = F.least(revoked, F.col("expiry_date"), next_grant)
+    status = F.upper(F.trim("consent_status"))
+    revoked = F.when(status == "REVOKED", F.coalesce("revoked_date", "valid_from", ts_lit(as_of)))
+    expired = F.when(status == "EXPIRED", F.least("expiry_date", ts_lit(as_of))) \
+        .otherwise(F.col("expiry_date"))
+    valid_to = F.least(revoked, expired, next_grant)
     reason = (F.when(valid_to.isNull(), F.lit(None).cast("string"))
               .when(valid_to == revoked, F.lit("REVOKED"))
-              .when(valid_to == F.col("expiry_date"), F.lit("EXPIRED"))
+              .when(valid_to == expired, F.lit("EXPIRED"))
               .otherwise(F.lit("SUPERSEDED")))
     return nxt.select("consent_id", "citizen_id", "data_category_id", "entity_type",
-                      "consent_status", F.col("granted_date").alias("valid_from"),
+                      "consent_status", "valid_from",
                       valid_to.alias("valid_to"), reason.alias("end_reason"))

@@ -16,14 +16,22 @@ from consentry.functions.columns import full_name
 from consentry.sources.registry import Registry
 
 
-def credential_owners(reg: Registry, with_national_id: bool = False) -> DataFrame:
-    """digital_id -> citizen_id, citizen_name (credentials whose citizen exists)."""
+def with_owners(rows: DataFrame, reg: Registry, with_national_id: bool = False) -> DataFrame:
+    """Add citizen_id and citizen_name to rows with a digital_id (those whose
+    citizen exists).  The rows, mostly a filtered few, meet the credentials
+    first and the citizens after, so the two large tables never meet in full."""
     ids = reg.digital_ids.select("digital_id", "citizen_id")
     cols = [F.col("citizen_id"), full_name().alias("citizen_name")]
     if with_national_id:
         cols.append(F.col("national_id"))
     people = reg.citizens.select(*cols)
-    return ids.join(people, "citizen_id", "inner")
+    return rows.join(ids, "digital_id", "inner").join(people, "citizen_id", "inner")
+
+
+def wanted(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in ``rows``, so a left join
+    from a few rows does not move the whole table."""
+    return table.join(rows.select(key).distinct(), key, "left_semi")
 
 
 def entity_names(reg: Registry, *extra: str) -> DataFrame:

@@ -16,7 +16,7 @@ from consentry.functions.columns import (AS_OF, avg_risk, count_where, days_afte
                                          full_name, half_away_ratio, micros_between,
                                          MICROS_PER_HOUR, parse_ts, pct, risk_band, risk_double,
                                          rounded_days, ts_lit)
-from consentry.plans.common import credential_owners, distinct_logs
+from consentry.plans.common import distinct_logs, with_owners
 from consentry.sources.registry import Registry, registry_job
 
 
@@ -34,8 +34,7 @@ def _request_people(reg: Registry, requests: DataFrame, *entity_cols: str,
                     national_id: bool = False) -> DataFrame:
     """requests ⋈ organisations ⋈ credentials ⋈ citizens (inner joins)."""
     ents = reg.authorized_entities.select("entity_id", *entity_cols)
-    owners = credential_owners(reg, with_national_id=national_id)
-    return requests.join(ents, "entity_id", "inner").join(owners, "digital_id", "inner")
+    return with_owners(requests.join(ents, "entity_id", "inner"), reg, national_id)
 
 
 @registry_job
@@ -196,7 +195,7 @@ def entity_access_history(reg: Registry, as_of: str = AS_OF, days: int = 30,
         req = req.where(F.col("entity_id") == entity_id)
     req = req.select("request_id", "entity_id", "digital_id", "request_date", "data_category",
                      "purpose", "request_status", "approved_by", "approval_date", "risk_score")
-    joined = req.join(credential_owners(reg), "digital_id", "inner")
+    joined = req.transform(with_owners, reg)
     return (joined.select("request_id", "entity_id", "request_date", "citizen_name",
                           "data_category", "purpose", "request_status", "approved_by",
                           "approval_date", risk_double().alias("risk_score"))
@@ -242,7 +241,7 @@ def most_accessed_citizens(reg: Registry, as_of: str = AS_OF, days: int = 90,
                    count_where(F.col("request_status") == "DENIED").alias("d"),
                    F.sum((F.col("risk_score") * 100).cast("long")).alias("s"),
                    F.count("risk_score").alias("k")))
-    per_cit = (per_id.join(credential_owners(reg), "digital_id", "inner")
+    per_cit = (per_id.transform(with_owners, reg)
                .groupBy("citizen_id", "citizen_name")
                .agg(F.sum("n").alias("request_count"), F.sum("a").alias("approved"),
                     F.sum("d").alias("denied"), F.sum("s").alias("s"), F.sum("k").alias("k")))

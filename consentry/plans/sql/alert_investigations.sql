@@ -5,7 +5,7 @@ WITH a AS (
     WHERE a.alert_date >= TIMESTAMP '2025-12-31 23:59:59' - INTERVAL 30 DAY
 )
 SELECT a.alert_id, a.alert_date, a.alert_type, a.severity, a.status,
-       c.first_name || ' ' || c.last_name AS citizen_name, a.request_id, e.entity_name,
+       c.first_name || ' ' || c.last_name AS citizen_name, r.request_id, e.entity_name,
        a.reviewed_by,
        CASE WHEN a.us >= 0 THEN ((2 * a.us + 36000000) // 72000000) / 100.0
             ELSE -((-2 * a.us + 36000000) // 72000000) / 100.0 END AS response_hours

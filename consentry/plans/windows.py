@@ -61,17 +61,19 @@ def risk_changes(reg: Registry, as_of: str = AS_OF, days: int = 7, top: int = 20
     """Per organisation in time order: previous and next risk and the increase;
     the first ``top`` rows by organisation, time and key."""
     req = (reg.access_requests.where(F.col("request_date") >= days_before(as_of, days))
-           .select("entity_id", "request_id", "request_date",
-                   risk_double().alias("risk_score")))
+           .select("entity_id", "request_id", "request_date", "risk_score"))
     order = [F.col("entity_id"), F.col("request_date"), F.col("request_id")]
     # One row past the prefix supplies the last row's successor.
     head = req.orderBy(*order).limit(top + 1)
     w = Window.partitionBy("entity_id").orderBy("request_date", "request_id")
-    prev0 = F.lag("risk_score", 1, 0.0).over(w)
-    out = head.select("entity_id", "request_id", "request_date", "risk_score",
-                      F.lag("risk_score", 1).over(w).alias("prev_risk"),
-                      F.lead("risk_score", 1).over(w).alias("next_risk"),
-                      (F.col("risk_score") - prev0).alias("risk_increase"))
+    first = F.row_number().over(w) == 1
+    before = F.lag("risk_score", 1).over(w)
+    # The difference of the stored decimals is exact, that of doubles is not.
+    rise = F.col("risk_score") - F.when(first, F.lit(0).cast("decimal(3,2)")).otherwise(before)
+    out = head.select("entity_id", "request_id", "request_date", risk_double().alias("risk_score"),
+                      before.cast("double").alias("prev_risk"),
+                      F.lead("risk_score", 1).over(w).cast("double").alias("next_risk"),
+                      rise.cast("double").alias("risk_increase"))
     return out.orderBy(*order).limit(top)
 
 

@@ -32,7 +32,7 @@ from consentry.operators.requests import (SUBMIT_FIELDS, admitted_request_rows,
                                           submission_outcomes)
 from consentry.plans.analytics import daily_metric_aggs, daily_metrics
 from consentry.schemas import KEY_START, SCHEMAS
-from consentry.sources.registry import Registry, blanks_to_null
+from consentry.sources.registry import Registry, blanks_to_null, shared_folder
 
 WATERMARK = "1 day"
 
@@ -120,16 +120,19 @@ def start_daily_metrics(spark: SparkSession, source: str, folder: str,
 
 def reconcile_daily_metrics(requests: DataFrame, streamed: DataFrame | None) -> DataFrame:
     """The daily aggregate of ``requests``: the streamed rows of every day
-    whose request count they account for in full, recomputed rows for the
-    other days (late rows dropped behind the watermark, open windows)."""
+    whose requests they account for in full, by number and status; recomputed
+    rows for the other days (late rows dropped behind the watermark, open
+    windows, requests reviewed since)."""
     if streamed is None:
         return daily_metrics(requests)
-    per_day = requests.groupBy(F.to_date("request_date").alias("access_day")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    seen = streamed.groupBy("access_day").agg(F.sum("total").alias("_seen"))
+    status = F.col("request_status")
+    per_day = requests.groupBy(F.to_date("request_date").alias("access_day")).agg(F.struct(
+        F.count(F.lit(1)), *(F.count_if(status == s) for s in ("APPROVED", "DENIED", "PENDING")))
+        .alias("_now"))
+    seen = streamed.groupBy("access_day").agg(F.struct(
+        *(F.sum(c) for c in ("total", "approved", "denied", "pending"))).alias("_seen"))
     stale = (per_day.join(seen, "access_day", "full")
-             .where(F.col("_seen").isNull() | F.col("_n").isNull()
-                    | (F.col("_seen") != F.col("_n")))
+             .where(~F.to_json("_now").eqNullSafe(F.to_json("_seen")))
              .select("access_day"))
     recomputed = daily_metrics(requests.join(
         stale.withColumnRenamed("access_day", "_day"),
@@ -160,6 +163,9 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
             .dropDuplicates(["command_seq"]).select(*SUBMIT_FIELDS))
     decided_before = _batches_before(spark, f"{folder}/outcomes", batch_id)
     if decided_before is not None:
+        # Only outcomes in this batch's range of numbers are read again.
+        low, high = cmds.agg(F.min("command_seq"), F.max("command_seq")).first()
+        decided_before = decided_before.where(F.col("command_seq").between(low, high))
         cmds = cmds.join(decided_before.select("command_seq"), "command_seq", "left_anti")
     admitted_before = _batches_before(spark, f"{folder}/requests", batch_id)
     hist_cols = ["request_id", "entity_id", "digital_id", "request_date", "request_status"]
@@ -168,6 +174,7 @@ def admit_batch(reg: Registry, batch: DataFrame, batch_id: int, folder: str,
         history = history.unionByName(admitted_before.select(*hist_cols))
 
     # Decide once (reliable checkpoint) so that every output agrees.
+    shared_folder(spark)
     decided = decide_submissions(reg, cmds, history, block_seqs,
                                  match_entity_type).checkpoint(eager=True)
     top = history.agg(F.max("request_id")).first()[0]

@@ -26,3 +26,19 @@ def test_periods_end_at_revocation_expiry_or_the_next_grant(spark):
     got = {r.consent_id: (r.valid_to, r.end_reason) for r in audit.consent_timeline(reg).collect()}
     assert got == {1: (d(2025, 4, 9), "SUPERSEDED"), 2: (d(2025, 5, 1), "REVOKED"),
                    3: (d(2025, 10, 1), "EXPIRED"), 4: (None, None)}
+
+
+def test_gaps_in_the_record_never_read_as_consent(spark):
+    d = datetime
+    rows = [
+        (1, 1, 1, None, "REVOKED", d(2025, 3, 1), d(2026, 3, 1), None, "FULL", None),
+        (2, 2, 1, None, "EXPIRED", d(2025, 3, 1), d(2027, 3, 1), None, "FULL", None),
+        (3, 3, 1, None, "EXPIRED", d(2025, 3, 1), None, None, "FULL", None),
+        (4, 4, 1, None, "GRANTED", None, None, None, "FULL", d(2025, 3, 2)),
+        (5, 5, 1, None, "GRANTED", None, None, None, "FULL", None),
+    ]
+    reg = Registry(spark, frames={"consent_records": spark.createDataFrame(rows, SCHEMAS["consent_records"])})
+    now = d(2025, 12, 31, 23, 59, 59)
+    got = {r.consent_id: (r.valid_from, r.valid_to, r.end_reason) for r in audit.consent_timeline(reg).collect()}
+    assert got == {1: (d(2025, 3, 1), d(2025, 3, 1), "REVOKED"), 2: (d(2025, 3, 1), now, "EXPIRED"),
+                   3: (d(2025, 3, 1), now, "EXPIRED"), 4: (d(2025, 3, 2), None, None), 5: (None, None, None)}
