@@ -227,9 +227,12 @@ def secret_spans(spark, folder: str) -> DataFrame:
     their places, and the places of all, those found by randomness included."""
     docs = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def number(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return docs.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for kind in KINDS[:3]),
+        *map(number, KINDS[:3]),
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"))

@@ -7,7 +7,7 @@ import hashlib
 import random
 import re
 
-from consentry.llm.secrets import find_secrets, mask_secrets
+from consentry.llm.secrets import find_secrets, mask_secrets, secret_spans
 
 ASSIGNED = re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.I | re.A)
@@ -63,3 +63,13 @@ def test_other_columns_and_repeated_rows_pass_through(spark):
     rows = [(1, f"token={HEX}", "a"), (1, f"token={HEX}", "a"), (None, None, None)]
     got = find_secrets(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
     assert got.columns == ["doc_id", "text", "spans", "secrets"] and got.count() == 3
+
+
+def test_counts_and_digest_of_stored_documents(spark, small):
+    got = secret_spans(spark, small)
+    assert got.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for r in got.collect():
+        want = expected(texts[r["doc_id"]])
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [sum(s[2] == k for s in want) for k in ("assign", "access", "hex")]
+        assert r["base_sha256"] == hashlib.sha256(",".join(f"{k}:{s}:{e}" for s, e, k in want).encode()).hexdigest()
