@@ -101,7 +101,8 @@ def bad_hosts(judged: DataFrame, most: float = BAD_HOST_RATE) -> DataFrame:
 
 def judge(seen: DataFrame, host: str = "source") -> DataFrame:
     """Add the booleans ``base_failed`` and ``kept`` to rows that carry their
-    measures in the struct ``quality`` (see ``apply_quality_rules``)."""
+    measures in the struct ``quality`` (see ``apply_quality_rules``).  The rows
+    are read twice: first for the hosts, then for the verdicts."""
     judged = seen.select(F.col(host).alias("host"), (_firm("quality") | _soft("quality")).alias("failed"))
     bad = stored(bad_hosts(judged), "bad-hosts").select(F.col("host").alias("_bad_host"), F.lit(True).alias("_bad"))
     return (seen.join(bad, F.col(host).eqNullSafe(F.col("_bad_host")), "left")
@@ -118,7 +119,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     text also shows a soft sign.  Rows without a host form one host of their
     own.  Repeated rows are judged alike; an empty table stays empty.
     """
-    return judge(stored(docs.withColumn("quality", measured(F.col(text))), "measured"), host)
+    return judge(docs.withColumn("quality", measured(F.col(text))), host)
 
 
 def quality_verdicts(spark, folder: str) -> DataFrame:

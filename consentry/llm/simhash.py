@@ -152,14 +152,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                            words_each: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with
-    the smallest key stays; of rows that repeat a key, and of a group without
-    any key, one row."""
+    """The rows of ``docs`` without near-duplicates: of each group the row with
+    the smallest key stays, and one row of those that repeat its key.  Rows
+    without a key can't stand for a group and all stay."""
     groups = near_duplicate_groups(docs, key, text, words_each, distance)
-    stay = stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                  .select(F.col("doc_id").alias("_stay")).distinct(), "kept-ids")
-    kept = docs.join(stay, F.col(key).eqNullSafe(F.col("_stay")), "left_semi")
-    return kept.dropDuplicates([key])
+    stay = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_stay"))
+    # Kept ids grow with the corpus, so they are never broadcast.
+    kept = docs.join(stored(stay, "kept-ids").hint("merge"), F.col(key) == F.col("_stay"), "left_semi")
+    return kept.dropDuplicates([key]).unionAll(docs.where(F.col(key).isNull()))
 
 
 def simhash_groups(spark, folder: str) -> DataFrame:
