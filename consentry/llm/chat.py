@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consentry.llm.storage import stored
+
 START, BODY, END = "<|im_start|>", "<|im_body|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
@@ -32,19 +34,18 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     and number of the nodes passed on the way.  The last has no ancestors left;
     nodes that answer each other in a circle are never done and are left out of
     the last one's finished rows."""
-    spark = nodes.sparkSession
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    level = (nodes.join(known, ["tree", "parent"], "left")
-             .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
-                     F.col("score").alias("gain"), F.lit(1).cast("long").alias("steps"))).checkpoint()
+    level = stored(nodes.join(known, ["tree", "parent"], "left")
+                   .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
+                           F.col("score").alias("gain"), F.lit(1).cast("long").alias("steps")), "climb")
     levels, total = [level], level.count()
     while 2 ** (len(levels) - 1) <= total and not level.where("up IS NOT NULL").isEmpty():
         above = level.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("gain").alias("more"), F.col("steps").alias("further"))
-        level = (level.join(above, ["tree", "up"], "left")
-                 .select("tree", "node", F.col("next").alias("up"),
-                         (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain"),
-                         (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"))).checkpoint()
+        level = stored(level.join(above, ["tree", "up"], "left")
+                       .select("tree", "node", F.col("next").alias("up"),
+                               (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain"),
+                               (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "climb")
         levels.append(level)
     return levels
 
