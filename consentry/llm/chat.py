@@ -29,25 +29,27 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """For each node and k = 0, 1, ...: its ancestor 2**k steps up, and the score
-    and number of the nodes passed on the way.  The last has no ancestors left;
-    nodes that answer each other in a circle are never done and are left out of
-    the last one's finished rows."""
+def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """For k = 0, 1, ...: the nodes with an ancestor 2**k steps up and that
+    ancestor; and for each node whose way to the root is known, the score and
+    number of the nodes on it.  Only nodes still on their way are looked up
+    again, so one deep tree costs no work on the others.  Nodes that answer
+    each other in a circle never arrive."""
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    level = stored(nodes.join(known, ["tree", "parent"], "left")
-                   .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
-                           F.col("score").alias("gain"), F.lit(1).cast("long").alias("steps")), "climb")
-    levels, total = [level], level.count()
-    while 2 ** (len(levels) - 1) <= total and not level.where("up IS NOT NULL").isEmpty():
-        above = level.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
-                             F.col("gain").alias("more"), F.col("steps").alias("further"))
-        level = stored(level.join(above, ["tree", "up"], "left")
-                       .select("tree", "node", F.col("next").alias("up"),
-                               (F.col("gain") + F.coalesce("more", F.lit(0.0))).alias("gain"),
-                               (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "climb")
-        levels.append(level)
-    return levels
+    step = stored(nodes.join(known, ["tree", "parent"], "left")
+                  .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"),
+                          F.col("score").alias("gain"), F.lit(1).cast("long").alias("steps")), "climb")
+    levels, arrived, total = [step.where("up IS NOT NULL")], step.where("up IS NULL"), step.count()
+    while 2 ** (len(levels) - 1) <= total and not levels[-1].isEmpty():
+        above = levels[-1].unionAll(arrived).select(
+            "tree", F.col("node").alias("up"), F.col("up").alias("next"),
+            F.col("gain").alias("more"), F.col("steps").alias("further"))
+        step = stored(levels[-1].join(above, ["tree", "up"])
+                      .select("tree", "node", F.col("next").alias("up"), (F.col("gain") + F.col("more")).alias("gain"),
+                              (F.col("steps") + F.col("further")).alias("steps")), "climb")
+        levels.append(step.where("up IS NOT NULL"))
+        arrived = arrived.unionAll(step.where("up IS NULL"))
+    return levels[:-1], arrived
 
 
 def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
@@ -59,14 +61,15 @@ def reply_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     first ``keep`` stay.
     """
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    levels = _climb(nodes)
-    leaves = (levels[-1].where("up IS NULL")
+    levels, arrived = _climb(nodes)
+    leaves = (arrived
               .join(nodes.select("tree", F.col("parent").alias("node")).distinct(), ["tree", "node"], "left_anti"))
     best = Window.partitionBy("tree").orderBy(F.desc(F.col("gain") / F.col("steps")), "node")
     paths = (leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
              .select("tree", F.col("node").alias("leaf"), "rank", F.lit(0).cast("long").alias("from_leaf"), "node"))
-    for k, level in enumerate(levels[:-1]):
-        # Each message so far brings in the one 2**k steps further up.
+    for k, level in reversed(list(enumerate(levels))):
+        # Each message so far brings in the one 2**k steps further up, long steps
+        # first: rows then multiply only in the last rounds.
         both = F.array(F.struct("from_leaf", "node"),
                        F.struct((F.col("from_leaf") + 2 ** k).alias("from_leaf"), F.col("up").alias("node")))
         paths = (paths.join(level.select("tree", "node", "up"), ["tree", "node"], "left")
