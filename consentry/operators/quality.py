@@ -194,18 +194,27 @@ def load_registry_extracts(reg: Registry, out_dir: str | None = None) -> DataFra
     return reg.spark.read.parquet(result["paths"]["quarantine"]).select(*RULE_COLUMNS)
 
 
+def defaults_of(table: str, as_of: str, actor: str) -> dict[str, Column]:
+    """The declared default of each column that has one ("now" is the clock,
+    "user" the actor), in the column's type."""
+    special = {"now": ts_lit(as_of), "user": F.lit(actor)}
+    return {col: (special[value] if value in special else F.lit(value)).cast(SCHEMAS[table][col].dataType)
+            for col, value in DEFAULTS.get(table, {}).items()}
+
+
 def fill_defaults(df: DataFrame, table: str, as_of: str, actor: str) -> DataFrame:
-    """Fill declared defaults into NULL cells ("now" is the clock, "user" the actor)."""
-    fills = {}
-    for col, value in DEFAULTS.get(table, {}).items():
-        if value == "now":
-            lit = ts_lit(as_of)
-        elif value == "user":
-            lit = F.lit(actor)
-        else:
-            lit = F.lit(value)
-        fills[col] = F.coalesce(F.col(col), lit.cast(SCHEMAS[table][col].dataType))
-    return df.withColumns(fills)
+    """Fill declared defaults into NULL cells."""
+    return df.withColumns({col: F.coalesce(F.col(col), value)
+                           for col, value in defaults_of(table, as_of, actor).items()})
+
+
+def filled_values(df: DataFrame, table: str, as_of: str, actor: str) -> DataFrame:
+    """(table_name, row_key, column_name, value) for each default that
+    ``fill_defaults`` puts into a row."""
+    fills = [F.when(F.col(col).isNull(), F.struct(F.lit(col).alias("column_name"), value.cast("string").alias("value")))
+             for col, value in defaults_of(table, as_of, actor).items()]
+    return df.select(F.lit(table).alias("table_name"), F.col(key_column(table)).cast("long").alias("row_key"),
+                     F.inline(F.array_compact(F.array(*fills)))).distinct()
 
 
 def ingested_table(reg: Registry, table: str, as_of: str = AS_OF,
@@ -221,3 +230,15 @@ def ingest_citizens(reg: Registry, as_of: str = AS_OF, actor: str = "loader",
     out = out_dir or reg.output_dir("ingest_citizens")
     path = write_parquet(ingested_table(reg, "citizens", as_of, actor), f"{out}/citizens")
     return reg.spark.read.schema(SCHEMAS["citizens"]).parquet(path)
+
+
+@registry_job
+def ingest_registry(reg: Registry, as_of: str = AS_OF, actor: str = "loader",
+                    out_dir: str | None = None) -> DataFrame:
+    """Load all ten extracts with declared defaults filled, write each table to
+    ``<out_dir>/<table>``, and list every value that was filled in."""
+    out = out_dir or reg.output_dir("ingest_registry")
+    for t in REGISTRY_TABLES:
+        write_parquet(ingested_table(reg, t, as_of, actor), f"{out}/{t}")
+    return reduce(DataFrame.unionByName,
+                  (filled_values(normalised(reg, t), t, as_of, actor) for t in REGISTRY_TABLES))

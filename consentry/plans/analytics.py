@@ -14,6 +14,7 @@ from consentry.functions.columns import (AS_OF, RISK_CRITICAL, RISK_HIGH, avg_ri
                                          days_after, days_before, frac_days, half_away_ratio, hours_in_micros, wide_sum,
                                          months_before, parse_ts, pct, risk_band, risk_double,
                                          micros_between, MICROS_PER_HOUR, ts_lit)
+from consentry.operators.accesses import consent_periods
 from consentry.plans.common import distinct_logs, with_owners
 from consentry.plans.retrieval import _fanout_per_entity
 from consentry.sources.registry import Registry, registry_job
@@ -375,3 +376,30 @@ def approval_latency(reg: Registry, accuracy: int = 10_000) -> DataFrame:
                     .alias("mean_hours"),
                     F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"),
                     "reviewed_before_request")
+
+
+@registry_job
+def consent_cohorts(reg: Registry, as_of: str = AS_OF) -> DataFrame:
+    """Of the citizens registered in each month, how many had any consent in
+    force at the end of every month since (at ``as_of`` in the last one)."""
+    def month_of(ts):
+        return F.trunc(F.to_date(ts), "month")
+
+    def months(first, last):
+        return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+
+    now = ts_lit(as_of)
+    people = (reg.citizens.where(F.col("registration_date") <= now)
+              .select("citizen_id", month_of(F.col("registration_date")).alias("cohort_month")))
+    last = (F.when(F.col("end").isNull() | (F.col("end") > now), month_of(now))
+            .otherwise(F.add_months(month_of(F.col("end")), -1)))
+    spans = (consent_periods(reg, as_of).where(F.col("start") <= now)
+             .select("citizen_id", month_of(F.col("start")).alias("first"), last.alias("last")).distinct())
+    consenting = (people.join(spans, "citizen_id")
+                  .withColumn("first", F.greatest("first", "cohort_month")).where("first <= last")
+                  .select("cohort_month", "citizen_id", months(F.col("first"), F.col("last"))).distinct()
+                  .groupBy("cohort_month", "month").agg(F.count("*").alias("consenting")))
+    sizes = (people.groupBy("cohort_month").agg(F.count("*").alias("citizens"))
+             .select("cohort_month", months(F.col("cohort_month"), month_of(now)), "citizens"))
+    return (sizes.join(consenting, ["cohort_month", "month"], "left").fillna(0, ["consenting"])
+            .withColumn("consenting_pct", pct(F.col("consenting"), F.col("citizens"))))

@@ -58,7 +58,7 @@ class Registry:
     def output_dir(self, job: str) -> str:
         """A fresh folder for a job's written tables, under the session's
         checkpoint folder (the shared folder the cluster names)."""
-        return os.path.join(shared_folder(self.spark), f"{job}-{uuid.uuid4().hex[:12]}")
+        return fresh_folder(self.spark, job)
 
 
 def table_path(root: str, name: str) -> str:
@@ -97,6 +97,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new path under the session's shared folder."""
+    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Later steps then read the finished rows, not the plan that made them:
+    costly steps run once, and a lost executor costs only its own tasks.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def registry_job(fn):
     """Let a job take either a ``Registry`` or ``(spark, data_dir)``."""
 
