@@ -1,29 +1,12 @@
-"""Tables written once and read again, in the cluster's shared folder."""
+"""Tables of a corpus, and tables written once and read again."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame
 
-from consentry.sources.registry import shared_folder
-
-
-def fresh_folder(spark, name: str) -> str:
-    """A new path under the session's shared folder."""
-    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
+from consentry.sources.registry import fresh_folder, stored
 
-    Later steps then read the finished rows, not the plan that made them:
-    costly steps run once, and a lost executor costs only its own tasks.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["fresh_folder", "stored", "table"]
 
 
 def table(spark, folder: str, name: str) -> DataFrame:
