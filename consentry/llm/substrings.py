@@ -33,7 +33,7 @@ from consentry.llm.words import mixed
 SIZE = 200
 # Every number from 0 to 132 is a difference of two of these, modulo 133.
 COVER, PERIOD = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]), 133
-SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 32 << 20, 12 << 20
+SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 24 << 20, 6 << 20
 BYTES_AT_ONCE = 16 << 20
 PIECE = 1 << 18
 
@@ -113,7 +113,9 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
     text = np.repeat(np.arange(len(keys)), [len(s) for s in starts])
     start, value = np.concatenate(starts), np.concatenate(hashes)
     order = np.argsort(value, kind="stable")
-    equal = value[order][1:] == value[order][:-1]
+    ranked = value[order]
+    equal = ranked[1:] == ranked[:-1]
+    del ranked
     repeated, first = np.zeros(len(value), bool), np.ones(len(value), bool)
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
     first[order[1:][equal]] = False
@@ -143,8 +145,10 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
     """Sort one bucket; the starts, text by text, of strings that occur twice."""
     sizes = [int(np.frombuffer(c, np.int64).sum()) for c in bucket["counts"]]
     values = [None if h is None else _from_planes(h, n, np.uint64) for h, n in zip(bucket["hashes"], sizes)]
-    ranked = np.sort(np.concatenate([np.zeros(0, np.uint64), *(v for v in values if v is not None)]))
+    ranked = np.concatenate([np.zeros(0, np.uint64), *(v for v in values if v is not None)])
+    ranked.sort()
     twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    del ranked
     keys, found = [], []
     for texts, counts, starts, size, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], sizes, values):
         names, counts = np.frombuffer(texts, np.int64), np.frombuffer(counts, np.int64)
