@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consentry.llm.storage import stored, table
+from consentry.llm.storage import in_small_batches, stored, table
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -119,11 +119,11 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     text also shows a soft sign.  Rows without a host form one host of their
     own.  Repeated rows are judged alike; an empty table stays empty.
     """
-    return judge(docs.withColumn("quality", measured(F.col(text))), host)
+    return judge(in_small_batches(docs).withColumn("quality", measured(F.col(text))), host)
 
 
 def quality_verdicts(spark, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    docs = table(spark, folder, "documents").select(
+    docs = in_small_batches(table(spark, folder, "documents")).select(
         "doc_id", "source", measured(F.col("text")).alias("quality"))
     return judge(stored(docs, "measures")).select("doc_id", "quality.*", "base_failed", "kept")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.components import connected_components
-from consentry.llm.storage import stored, table
+from consentry.llm.storage import in_small_batches, stored, table
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -140,7 +140,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     and are linked like any other.  Rows without a key take part; their
     component is NULL only if no linked row has a key.
     """
-    prints = stored(fingerprints(docs, key, text, words_each), "fingerprints")
+    prints = stored(fingerprints(in_small_batches(docs), key, text, words_each), "fingerprints")
     smallest = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     parts = connected_components(close_fingerprints(smallest.select("fingerprint"), distance))
     reached = (smallest.join(parts, F.col("fingerprint") == F.col("node"), "left")

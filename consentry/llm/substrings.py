@@ -27,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from consentry.llm.storage import table
+from consentry.llm.storage import in_small_batches, table
 from consentry.llm.words import mixed
 
 SIZE = 200
@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, key: str = "doc_id", text:
     """
     if size < PERIOD + 8:
         raise ValueError(f"strings must have at least {PERIOD + 8} bytes")
-    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    total = in_small_batches(docs).agg(F.sum(F.octet_length(text))).first()[0] or 0
     text_key = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_key")
     # Both joins below read one shuffle of these rows.
     keyed = docs.select(text_key, F.col(key).cast("string").alias("doc_id"), _packed_text(F.col(text)).alias("text"))
