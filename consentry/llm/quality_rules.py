@@ -64,7 +64,8 @@ def measured(text: Column) -> Column:
             yield pd.DataFrame([measure(t) for t in texts], dtype="int64",
                                columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
 
-    return of(text)
+    # Spark then measures each text once, not again for every condition on the measures.
+    return of.asNondeterministic()(text)
 
 
 def _firm(m: str) -> Column:
@@ -86,8 +87,8 @@ def bad_hosts(judged: DataFrame, most: float = BAD_HOST_RATE) -> DataFrame:
     fitted by moments: hosts that differ little give a strong prior, hosts that
     differ much a weak one of at least one document.
     """
-    hosts = judged.groupBy("host").agg(F.count(F.lit(1)).cast("double").alias("n"),
-                                       F.count_if("failed").cast("double").alias("bad"))
+    hosts = stored(judged.groupBy("host").agg(F.count(F.lit(1)).cast("double").alias("n"),
+                                              F.count_if("failed").cast("double").alias("bad")), "hosts")
     rate = F.col("bad") / F.col("n")
     mean, spread, noise = hosts.agg(F.sum("bad") / F.sum("n"), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
     if mean is None:
