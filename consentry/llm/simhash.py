@@ -63,10 +63,6 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return docs.select(F.col(key).alias("doc_id"), of(F.col(text)).alias("fingerprint"))
 
 
-def _bits_apart(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b))
-
-
 def _cut(bits: int, parts: int) -> list[tuple[int, int]]:
     """First bit and width of each of ``parts`` even cuts of ``bits`` bits."""
     ends = [bits * i // parts for i in range(parts + 1)]
@@ -82,11 +78,12 @@ def _bits(value: Column, first: int, width: int) -> Column:
 def _variants(prints: DataFrame, distance: int) -> DataFrame:
     """Per fingerprint, segment and left-out bit: that bit's number and the
     segment without it."""
-    keys = [F.struct(F.lit(first + i).alias("bit"),
-                     _bits(F.col("fingerprint"), first, width)
-                     .bitwiseAND(F.lit(~(1 << i) if i < 63 else (1 << 63) - 1).cast("long")).alias("rest"))
-            for first, width in _cut(64, distance // 2 + 1) for i in range(width)]
-    return prints.select("fingerprint", F.inline(F.array(*keys)))
+    masks = np.array([((1 << width) - 1 << first) & ~(1 << first + i)
+                      for first, width in _cut(64, distance // 2 + 1) for i in range(width)], np.uint64)
+    keys = F.array(*(F.struct(F.lit(bit).alias("bit"), F.lit(mask).cast("long").alias("mask"))
+                     for bit, mask in enumerate(masks.view(np.int64).tolist())))
+    return (prints.select("fingerprint", F.inline(keys))
+            .select("fingerprint", "bit", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("rest")))
 
 
 def _with_equal_pieces(variants: DataFrame, distance: int) -> DataFrame:
@@ -118,7 +115,9 @@ def close_fingerprints(prints: DataFrame, distance: int = DISTANCE, crowded: int
     would grow with the square of their number.  There they must also agree on
     a piece of the remaining bits, which close fingerprints always do for one.
     """
-    variants = _variants(prints, distance)
+    # A row becomes 64, so few small files of fingerprints must not mean few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(prints.repartition(tasks, "fingerprint"), distance)
     busy = stored(variants.groupBy("bit", "rest").count().where(F.col("count") > crowded)
                   .select("bit", "rest"), "crowded-keys")
     if busy.isEmpty():
