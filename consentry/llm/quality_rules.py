@@ -26,19 +26,18 @@ WINDOW_WORDS = 3
 BAD_HOST_RATE = 0.5
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-NO_SIGNS = str.maketrans("", "", "#*$%&|<>")
+SIGNS = b"#*$%&|<>"
 
 
 def measure(text: str | None) -> tuple[int, int, int, int, int]:
     """Words, their code points, signs, repeated lines, and words inside
     three-word windows that occur more than once.  Words are split at ASCII
     white space; a NULL text has none."""
-    text = text or ""
-    raw = text.encode()
+    raw = (text or "").encode()
     words = raw.split()
     letters = b"".join(words)
     chars = len(letters) if letters.isascii() else len(letters.decode())
-    signs = len(text) - len(text.translate(NO_SIGNS))
+    signs = len(raw) - len(raw.translate(None, SIGNS))
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return len(words), chars, signs, len(lines) - len(set(lines)), _repeated(words)
 
