@@ -168,8 +168,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS
         "doc_id", "features", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
         .alias("held_out")), "text-features")
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
-    rows = (seen.where(~F.col("held_out")).join(known, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "quality").limit(most).toPandas())
+    learnable = seen.where(~F.col("held_out")).join(known, "doc_id")
+    # The lowest hashes win.  Leaving out those too high to win (a bound ten standard
+    # deviations above the expected one) keeps each task from offering ``most`` rows.
+    share = (most + 10 * most ** 0.5) / max(learnable.count(), 1)
+    if share < 1:
+        learnable = learnable.where(F.xxhash64("doc_id") < int(share * 2 ** 64) - 2 ** 63)
+    rows = learnable.orderBy(F.xxhash64("doc_id"), "quality").limit(most).toPandas()
     features = np.stack(rows["features"]).astype(float) if len(rows) else np.zeros((0, WIDTH))
     network = Network(features, rows["quality"].to_numpy(float))
 

@@ -20,6 +20,12 @@ def test_held_out_labels_are_predicted(spark, medium):
     assert order > 0.9 and np.mean(rows["predicted"] == rows["quality"]) > 0.9
 
 
+def test_few_training_texts_suffice(spark, medium):
+    docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
+    rows = score_quality(docs, labels, most=100).where("held_out").join(labels, "doc_id").toPandas()
+    assert np.mean(rows["predicted"] == rows["quality"]) > 0.8
+
+
 def test_odd_rows_and_missing_labels(spark, documents):
     labels = spark.createDataFrame([(0, 1), (1, None), (2, 0), (77, 1)], "doc_id long, quality int")
     docs = documents([None, "", "a b", (None, "x"), (2, "a b")])
