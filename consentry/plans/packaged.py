@@ -132,9 +132,13 @@ def entity_activity(reg: Registry, as_of: str = AS_OF, days_back: int = 30,
 
 
 @registry_job
-def entity_requests_by_status(reg: Registry) -> DataFrame:
+def entity_requests_by_status(reg: Registry, entity_id: int | None = None,
+                              status: str | None = None) -> DataFrame:
     """Every request with its position inside (entity, stored status), newest first.
 
+    ``entity_id`` and ``status`` narrow the listing to one organisation, one
+    stored status, or both; only those requests are then read and ordered.
+
     Positions come from one global order over (entity, status, newest first):
     range partitioning spreads even the busiest organisation's group over
     many tasks, and a request's position in its group is its global position
@@ -142,6 +146,10 @@ def entity_requests_by_status(reg: Registry) -> DataFrame:
     """
     req = reg.access_requests.select("entity_id", "request_status", "request_id",
                                      "request_date", "data_category", "risk_score")
+    if entity_id is not None:
+        req = req.where(F.col("entity_id") == entity_id)
+    if status is not None:
+        req = req.where(F.col("request_status") == status)
     order = [F.col("entity_id").asc_nulls_first(), F.col("request_status").asc_nulls_first(),
              F.col("request_date").desc(), F.col("request_id").desc()]
     placed = global_position(req, order, "_g")

@@ -55,3 +55,10 @@ def test_counts_descending(spark, medium):
     assert stats == sorted(stats, reverse=True)
     totals = [r.total for r in _rows(retrieval.consent_summary_by_category(spark, medium))]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_one_organisations_requests_in_one_status_keep_their_positions(spark, medium):
+    listing = packaged.entity_requests_by_status(spark, medium)
+    one = packaged.entity_requests_by_status(spark, medium, entity_id=100, status="DENIED")
+    want = sorted(tuple(r) for r in _rows(listing.where("entity_id = 100 AND request_status = 'DENIED'")))
+    assert want and sorted(tuple(r) for r in _rows(one)) == want
