@@ -37,10 +37,32 @@ def test_measures_match_plain_counting(spark):
         assert r["kept"] == (not r["base_failed"])
 
 
-def test_doubtful_texts_of_bad_hosts_go_and_good_texts_stay(spark):
-    signs = [t.replace(" ", "### ") for t in PROSE]
+def dropped(docs):
+    return {(r["source"], r["doc_id"]) for r in apply_quality_rules(docs).collect() if not r["kept"]}
+
+
+def with_signs(text, every):
+    """The text with a made-up run of signs after every so many words."""
+    return " ".join(w + "###" * (i % every == 0) for i, w in enumerate(text.split()))
+
+
+def test_texts_full_of_signs_go_at_any_host_and_good_texts_stay(spark):
+    signs = [with_signs(t, 1) for t in PROSE]
     bad = rows(spark, signs + PROSE[:5], "bad")
     good = rows(spark, PROSE + signs[:1], None)
-    got = {(r["source"], r["doc_id"]): r["kept"] for r in apply_quality_rules(bad.unionAll(good)).collect()}
-    assert {k: v for k, v in got.items() if not v} == {("bad", i): False for i in range(len(signs))}
+    assert dropped(bad.unionAll(good)) == {("bad", i) for i in range(len(signs))} | {(None, len(PROSE))}
     assert apply_quality_rules(rows(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_weaker_marks_count_only_at_hosts_clearly_worse_than_others(spark):
+    doubtful = [with_signs(t, 7) for t in PROSE]
+    docs = rows(spark, doubtful[:16] + PROSE[16:], "worse")  # fails at 40%
+    for host in "abcdefgh":
+        docs = docs.unionAll(rows(spark, doubtful[:1] + PROSE[1:], host))
+    assert dropped(docs) == {("worse", i) for i in range(16)}
+
+
+def test_weaker_marks_count_at_hosts_that_mostly_fail(spark):
+    doubtful = [with_signs(t, 7) for t in PROSE]
+    docs = rows(spark, doubtful[:36] + PROSE[36:], "a").unionAll(rows(spark, doubtful[:36] + PROSE[36:], "b"))
+    assert dropped(docs) == {(host, i) for host in "ab" for i in range(36)}
