@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from consentry.llm.storage import stored, table
+from consentry.llm.storage import in_small_batches, stored, table
 
 SEQUENCE_TOKENS = 4096
 SEPARATOR = 1
@@ -29,7 +30,7 @@ SEQUENCES_TOGETHER = 4096
 REMEMBERED_WORDS = 1_000_000
 WORDS_AT_ONCE = 64
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class WordTokenizer:
@@ -75,23 +76,27 @@ def _tokenizer(path: str) -> WordTokenizer:
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS,
                      key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece: its document, number, first token, length and the
-    CRC-32 of its ids.  A NULL or empty text is one piece, the separator."""
+    """One row per piece: its document, number, first token, length and token
+    ids.  A NULL or empty text is one piece, the separator."""
     end = np.array([SEPARATOR], "<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _tokenizer(vocabulary)
         for batch in batches:
-            rows = []
-            for doc, body in zip(batch["key"].astype(object).where(batch["key"].notna(), None), batch["text"]):
-                ids = memoryview(ids_of(body) + end)
-                for i, at in enumerate(range(0, len(ids), 4 * room)):
-                    part = ids[at:at + 4 * room]
-                    rows.append((doc, i, at // 4, len(part) // 4, zlib.crc32(part)))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(pieces, PIECES)
+            ids, rows = [], []
+            for n, body in enumerate(batch.column("text").to_pylist()):
+                ids.append(ids_of(body) + end)
+                size = len(ids[-1]) // 4
+                rows += [(n, i, at, min(room, size - at)) for i, at in enumerate(range(0, size, room))]
+            doc, piece, start, length = np.array(rows, np.int64).reshape(-1, 4).T.copy()
+            cuts = np.append(0, np.cumsum(length)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
+                 pa.array(length), pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(ids), "<i4"))],
+                names=["doc_id", "piece", "start", "length", "ids"])
+
+    texts = in_small_batches(docs).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    return texts.mapInArrow(pieces, PIECES)
 
 
 def best_two_fit(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,30 +166,45 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, together: int = SEQUENC
     Pieces are dealt at random into groups that fill about ``together``
     sequences each and are packed one group per task, so a task's memory is
     bounded however large the corpus; each group loses at most about one
-    sequence against packing all at once.
+    sequence against packing all at once.  Only lengths go into the groups; the
+    places found are joined back to the pieces.
     """
-    pieces = stored(pieces.withColumn("deal", F.rand(7)), "pieces")
+    pieces = stored(pieces.withColumns({"_row": F.monotonically_increasing_id(), "_deal": F.rand(7)}), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(total / (room * together)))
 
     def packed(batch: pd.DataFrame) -> pd.DataFrame:
-        bins, batch["offset"] = best_two_fit(batch["length"].to_numpy(), room)
-        batch["sequence_id"] = bins + batch["group"].to_numpy().astype(np.int64) * 2 ** 32
-        return batch.drop(columns="group")
+        bins, offsets = best_two_fit(batch["length"].to_numpy(), room)
+        sequences = bins + batch["group"].to_numpy().astype(np.int64) * 2 ** 32
+        return pd.DataFrame({"_row": batch["_row"], "offset": offsets, "sequence_id": sequences})
 
-    dealt = pieces.withColumn("group", F.floor(F.col("deal") * groups).cast("int")).drop("deal")
-    return dealt.groupBy("group").applyInPandas(packed, PIECES + ", offset long, sequence_id long")
+    dealt = pieces.select("_row", "length", F.floor(F.col("_deal") * groups).cast("int").alias("group"))
+    places = dealt.groupBy("group").applyInPandas(packed, "_row long, offset long, sequence_id long")
+    return pieces.drop("_deal").join(places, "_row").drop("_row")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """Tokenize and pack ``docs``; one row per piece.  Repeated rows are packed
+    """Tokenize and pack ``docs``; one row per piece with its token ids and its
+    place.  The ids of a sequence's pieces by offset are the sequence.  Repeated rows are packed
     as often as they occur, rows without a key too; no rows give no sequences."""
     return pack(tokenized_pieces(docs, vocabulary, room, key, text), room)
 
 
+def _crc32(ids: Column) -> Column:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    @F.pandas_udf("long")
+    def of(pieces: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(p.astype("<i4").tobytes()) for p in pieces], dtype="int64")
+
+    return of(ids)
+
+
 def pack_corpus(spark, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Place of every document in training sequences of 4096 tokens.  The
-    vocabulary file defaults to the one in the folder TOKENIZER_DIR names."""
+    """Place of every document in training sequences of 4096 tokens, with a
+    checksum of its ids in their stead.  The vocabulary file defaults to the one
+    in the folder TOKENIZER_DIR names."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_documents(table(spark, folder, "documents"), path)
+    packed = pack_documents(table(spark, folder, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", _crc32(F.col("ids")).alias("ids_crc32"),
+                         "offset", "sequence_id")

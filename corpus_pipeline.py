@@ -7,7 +7,7 @@ and read again as the next stage's documents:
 2. ``near_duplicates`` keeps one document of each group of near copies;
 3. ``benchmark_leaks`` drops documents that hold benchmark items;
 4. ``secrets`` masks passwords, keys and tokens inside texts;
-5. ``sequences`` tokenizes what is left and packs it into sequences.
+5. ``sequences`` tokenizes what is left and packs the token ids into sequences.
 
 The first four return the columns they got.  The folder holds the tables
 ``documents`` and ``benchmark``.

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from consentry.llm.packing import VOCABULARY, best_two_fit, pack_documents
+from consentry.llm.packing import VOCABULARY, best_two_fit, pack_corpus, pack_documents
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY)
 
@@ -45,8 +45,8 @@ def test_pieces_carry_the_tokenizers_ids(documents):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         mine = sorted((r for r in got if r["doc_id"] == i), key=lambda r: r["piece"])
         parts = [ids[a:a + 4096] for a in range(0, len(ids), 4096)]
-        assert [(r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in mine] == \
-            [(n, 4096 * n, len(p), zlib.crc32(p.tobytes())) for n, p in enumerate(parts)]
+        assert [(r["piece"], r["start"], r["length"], r["ids"]) for r in mine] == \
+            [(n, 4096 * n, len(p), p.tolist()) for n, p in enumerate(parts)]
     ends = {}
     for r in sorted(got, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
@@ -57,3 +57,9 @@ def test_pieces_carry_the_tokenizers_ids(documents):
 def test_rows_without_keys_and_empty_tables(documents):
     assert pack_documents(documents([(None, "a"), (3, "a"), (3, "a")]), PATH).count() == 3
     assert pack_documents(documents([]).limit(0), PATH).count() == 0
+
+
+def test_checksums_of_a_stored_corpus_are_those_of_the_ids(spark, small):
+    got = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in pack_corpus(spark, small, PATH).collect()}
+    ids = pack_documents(spark.read.parquet(f"{small}/documents.parquet"), PATH).collect()
+    assert got == {(r["doc_id"], r["piece"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in ids}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from consentry.llm.packing import SEPARATOR, VOCABULARY
 from consentry.llm.storage import stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -28,8 +32,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
         left.append({r["doc_id"] for r in docs.collect()})
     assert left == [set(range(24)), set(range(20)) | {22, 23}, set(range(20)) | {23}, set(range(20)) | {23}]
     assert docs.where("doc_id = 23").first()["text"].endswith(" [secret]")
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert {r["doc_id"] for r in packed.collect()} == left[-1]
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == left[-1]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    masked = docs.where("doc_id = 23").first()["text"]
+    assert [r["ids"] for r in packed if r["doc_id"] == 23] == [tokenizer.encode(masked, add_special_tokens=False).ids + [SEPARATOR]]
 
 
 def test_odd_rows(spark, odd):
