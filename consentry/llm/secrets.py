@@ -37,6 +37,8 @@ SPANS = "array<struct<start:int,end:int,rank:int>>"
 ENCODINGS = {
     "hex": (16, 0.20, 0.15, 0.50),
     "base32": (32, 0.08, 0.10, 0.50),
+    "lower36": (36, 0.07, 0.12, 0.35),
+    "upper36": (36, 0.07, 0.12, 0.25),
     "base64": (64, 0.05, 0.40, 0.25),
 }
 
@@ -74,11 +76,16 @@ def _upper_tail(z: Column) -> Column:
 
 def _encoding(token: Column) -> Column:
     """The densest encoding whose alphabet holds the token; NULL for plain
-    words and numbers, which use one kind of character."""
+    words and numbers, which use one kind of character, and for names in one
+    letter case that are joined by signs."""
     return (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & token.rlike("[0-9]")
                    & token.rlike("[A-Fa-f]"), F.lit("hex"))
             .when(token.rlike("^[A-Z2-7]+=*$") & token.rlike("[2-7]") & token.rlike("[A-Z]"),
                   F.lit("base32"))
+            .when(token.rlike("^[a-z0-9]+=*$") & token.rlike("[0-9]") & token.rlike("[a-z]"),
+                  F.lit("lower36"))
+            .when(token.rlike("^[A-Z0-9]+=*$") & token.rlike("[0-9]") & token.rlike("[A-Z]"),
+                  F.lit("upper36"))
             .when(token.rlike("[a-z]") & token.rlike("[A-Z]") & token.rlike("[0-9]"),
                   F.lit("base64")))
 

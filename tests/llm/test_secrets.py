@@ -6,6 +6,9 @@ import base64
 import hashlib
 import random
 import re
+import string
+
+import pytest
 
 from consentry.llm.secrets import find_secrets, mask_secrets, secret_spans
 
@@ -51,6 +54,19 @@ def test_generated_keys_are_found_and_identifiers_are_not(documents):
     assert all(got[i] in ([], [(4, 48, "random")]) for i in range(len(keys)))
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+                                      string.ascii_lowercase + "234567"])
+def test_generated_keys_of_one_letter_case_are_found(documents, alphabet):
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(alphabet, k=40)) for _ in range(40)]  # made up for the test
+    names = ["somelongmodulename2withparts", "INSTALLVENDORMAN1DIRECTORY", "widestringtoucs4stringconverter",
+             "customeraddresshistory2024"]
+    got = spans(find_secrets(documents([f"key {k} end" for k in keys] + names)))
+    hit = [i for i, v in got.items() if v == [(4, 44, "random")]]
+    assert set(hit) <= set(range(len(keys))) and len(hit) >= 36
+    assert all(got[i] == [] for i in range(len(keys), len(got)))
+
+
 def test_masking_and_empty_tables(documents, spark):
     masked = {r["doc_id"]: r["text"] for r in mask_secrets(documents(TEXTS)).collect()}
     assert masked[0] is None and masked[1] == "" and masked[2] == TEXTS[2]
