@@ -10,11 +10,9 @@ import os
 
 import pytest
 
-from consentry.session import build_session
-
+from folders import data_root
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from consentry.session import build_session
 
 
 @pytest.fixture(scope="session")

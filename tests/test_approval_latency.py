@@ -14,7 +14,7 @@ from consentry.plans import analytics
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_latency_per_organisation_and_month(spark, name):
-    from conftest import data_root
+    from folders import data_root
     folder = os.path.join(data_root(), name)
     got = analytics.approval_latency(spark, folder).toPandas()
     req = brute.read(folder, "access_requests")

@@ -18,7 +18,7 @@ def _same(a: pd.Series, b: pd.Series) -> pd.Series:
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_update_contact_info_equals_one_by_one(spark, tmp_path, name):
-    from conftest import data_root
+    from folders import data_root
     folder = os.path.join(data_root(), name)
     out = str(tmp_path / "out")
     got = citizen_changes.update_contact_info(spark, folder, out_dir=out).toPandas()
