@@ -155,7 +155,7 @@ SITES = longest_first([
 
 # Hosts that sell or farm links by their own names, and files that hold no text.
 JUNK = [
-    *(UrlRule(f"*{word}*", "**", "block") for word in ("spam", "pills", "casino", "jackpot", "cheap-", "xxx")),
+    *(UrlRule(f"*{word}*", "**", "block") for word in ("spam", "pills", "casino", "jackpot", "-bets", "cheap-")),
     *(UrlRule("*", f"**.{kind}", "block") for kind in ("jpg", "png", "gif", "mp4", "zip", "exe", "css", "js")),
 ]
 
