@@ -37,6 +37,21 @@ def running_sum_before(df: DataFrame, keys: list[str], seq: str, value: Column,
             .drop("_v", "_blk", "_carry", "_in"))
 
 
+def running_max_before(df: DataFrame, keys: list[str], seq: str, value: Column, name: str,
+                       block: int = SEQ_BLOCK, backwards: bool = False) -> DataFrame:
+    """Add ``name``: the largest ``value`` over rows of the same keys with a
+    smaller ``seq`` (``backwards``: a larger one); NULL when there is none."""
+    b = _blocked(df.withColumn("_v", value), seq, block)
+    toward = F.desc if backwards else F.asc
+    ahead = (Window.unboundedPreceding, -1)
+    per_block = b.groupBy(*keys, "_blk").agg(F.max("_v").alias("_bm"))
+    carried = per_block.select(*keys, "_blk", F.max("_bm").over(
+        Window.partitionBy(*keys).orderBy(toward("_blk")).rowsBetween(*ahead)).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(toward(seq)).rowsBetween(*ahead)
+    return (b.withColumn("_in", F.max("_v").over(inside)).join(carried, [*keys, "_blk"], "inner")
+            .withColumn(name, F.greatest("_carry", "_in")).drop("_v", "_blk", "_carry", "_in"))
+
+
 def previous_value(df: DataFrame, keys: list[str], seq: str, value: str, name: str,
                    block: int = SEQ_BLOCK, tiebreak: str | None = None) -> DataFrame:
     """Add ``name``: ``value`` of the row of the same keys just before in

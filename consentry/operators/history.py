@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from consentry.functions.sequences import running_max_before
+
 LOW = -(2 ** 63)          # tiebreak before every row at the same time
 HIGH = 2 ** 63 - 1        # tiebreak after every row at the same time
 MICROS_PER_DAY = 86_400_000_000
@@ -132,21 +134,24 @@ def distinct_in_lookback(rows: DataFrame, key: str, other: str, ts: str, row_id:
     return totals.select(F.col("probe_id").alias(row_id), F.col("total").cast("long").alias("count"))
 
 
-# ---------------------------------------------------------------- running top-k state
+# ---------------------------------------------------------------- history that grows with a feed
+#
+# Scoring a feed of new submissions counts, for every command, rows inside a
+# look-back with *no upper bound*, where the rows are the stored ones plus what
+# the earlier commands (by command_seq) of the same key added.  Command times
+# are not monotone in command_seq (late arrivals), so this counts in two
+# dimensions.  What the feed does to history is written as changes: from its
+# command on, a change adds its weight to the rows of one time.  The commands
+# before number s fall into one range of 2^b numbers for each bit b set in s, so
+# a count over them is a sum of prefix counts by time, one per range.
 #
-# Scoring a feed of new submissions counts, for every command, history rows
-# inside a look-back with *no upper bound*, where history is the stored rows
-# plus the earlier commands (by command_seq) of the same key.  Command times
-# are not monotone in command_seq (late arrivals), so this is a
-# two-dimensional count.  Every count in the risk formula is capped, and a
-# capped count of "members whose latest time is >= x" is answered exactly by
-# the k members with the latest times: if k or more qualify, all k of the
-# latest do.  The state per key is therefore at most k (member, time) pairs,
-# and it merges associatively, which lets the feed be cut into blocks of
-# command_seq.
+# Stored rows that the feed never touches need no such care: every count in the
+# risk formula is capped, and the k rows with the latest times of a key answer a
+# count up to k.
 
+STORED = -1  # number of changes that come before every command
 SEED_BLOCK = -1
-DEFAULT_BLOCK_SEQS = 1_000_000
+DEFAULT_BLOCK_SEQS = 1 << 16
 
 
 def latest_members(events: DataFrame, k: int, distinct_members: bool = True) -> DataFrame:
@@ -177,78 +182,95 @@ def seed_counts(seed: DataFrame, probes: DataFrame, k: int, lookback_micros: int
     return hits.select("seq", F.col("count").cast("long").alias("count"))
 
 
-_STATE_SCHEMA = "key long, block long, member long, at long"
-_COUNT_SCHEMA = "seq long, count long"
-
-
-def _prior_states(k: int):
-    """Per key: for every command block, the top-k state of everything before it."""
-
-    def run(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(["block", "at"], kind="stable")
-        state: dict[int, int] = {}
-        out = []
-        for block, part in pdf.groupby("block", sort=True):
-            if block != SEED_BLOCK:
-                key = int(part["key"].iat[0])
-                out.extend((key, int(block), m, a) for m, a in state.items())
-            for m, a in zip(part["member"].tolist(), part["at"].tolist()):
-                if a > state.get(m, a - 1):
-                    state[m] = a
-            if len(state) > k:
-                keep = sorted(state.items(), key=lambda kv: (kv[1], kv[0]), reverse=True)[:k]
-                state = dict(keep)
-        return pd.DataFrame(out, columns=["key", "block", "member", "at"], dtype="int64")
-
-    return run
-
-
-def _block_scan(k: int, lookback_micros: int):
-    """One (key, block): walk the commands in seq order from the prior state."""
-
-    def run(commands, prior):
-        import pandas as pd
-        state = dict(zip(prior["member"].tolist(), prior["at"].tolist()))
-        commands = commands.sort_values("seq", kind="stable")
-        seqs, counts = [], []
-        for seq, m, a in zip(commands["seq"].tolist(), commands["member"].tolist(),
-                             commands["at"].tolist()):
-            floor = a - lookback_micros
-            seqs.append(seq)
-            counts.append(min(k, sum(1 for v in state.values() if v >= floor)))
-            if a > state.get(m, a - 1):
-                state[m] = a
-                if len(state) > k:
-                    state.pop(min(state, key=lambda x: (state[x], x)))
-        return pd.DataFrame({"seq": seqs, "count": counts}, dtype="int64")
-
-    return run
+def counts_since(changes: DataFrame, probes: DataFrame) -> DataFrame:
+    """For probes (key, seq, at): the weight of the key's changes (key, seq, at,
+    weight) with a smaller seq and a time of at least ``at``.  Returns (seq,
+    count) for every probe."""
+    low, high = (x or 0 for x in probes.agg(F.min("seq"), F.max("seq")).first())
+    bits = (high - low).bit_length() + 1
+    first = "array(struct(-1 AS bits, -1L AS number))"
+
+    def ranges(side: int) -> str:
+        """The ranges of each size that hold ``seq`` (0), or end just before it (1)."""
+        return (f"transform(filter(sequence(0, {bits - 1}), b -> shiftright(seq - {low}L, b) % 2 = {side}), "
+                f"b -> struct(b AS bits, shiftright(seq - {low}L, b) - {side}L AS number))")
+
+    def spread(rows: DataFrame, of: str, *cols) -> DataFrame:
+        nodes = rows.select("*", F.explode(F.expr(of)).alias("_range"))
+        return nodes.select(F.struct("key", "_range").alias("key"), *cols)
+
+    # Times are negated: "at least" becomes a prefix.
+    time = (-F.col("at")).alias("at")
+    totals = prefix_weights(
+        spread(changes, f"if(seq < {low}, {first}, {ranges(0)})", time, F.lit(0).alias("tb"), "weight"),
+        spread(probes, f"concat({first}, {ranges(1)})", time, F.lit(HIGH).alias("tb"),
+               F.col("seq").alias("probe_id")))
+    return totals.groupBy(F.col("probe_id").alias("seq")).agg(F.sum("total").alias("count"))
+
+
+def latest_time_changes(stored: DataFrame, added: DataFrame, removed: DataFrame | None = None,
+                        block_seqs: int = DEFAULT_BLOCK_SEQS) -> DataFrame:
+    """Changes that count each member of a key at its latest time.
+
+    ``stored``: the latest time of each member (key, member, at) over rows that
+    stay; ``added``: rows (key, seq, member, at) that commands add; ``removed``:
+    stored rows, in the same columns, that commands remove.  Whenever a member's
+    latest time moves, it leaves the old time and joins the new one.
+    """
+    pair = ["key", "member"]
+    rows = added.select(*pair, "seq", F.col("at").alias("new"), F.lit(None).cast("long").alias("old"))
+    if removed is not None:
+        rows = rows.unionByName(removed.select(*pair, "seq", F.lit(None).cast("long").alias("new"),
+                                               F.col("at").alias("old")))
+    rows = running_max_before(rows, pair, "seq", F.col("new"), "_added", block_seqs)
+    rows = running_max_before(rows, pair, "seq", F.col("old"), "_left", block_seqs, backwards=True)
+    rows = rows.join(stored.select(*pair, F.col("at").alias("_stays")), pair, "left")
+    moves = rows.select("key", "seq", F.greatest("_stays", "_added", "_left", "old").alias("before"),
+                        F.greatest("_stays", "_added", "_left", "new").alias("after"))
+    moves = moves.where(~F.col("before").eqNullSafe(F.col("after")))
+    start = stored if removed is None else stored.unionByName(removed.select(*pair, "at"))
+    start = start.groupBy(*pair).agg(F.max("at").alias("at"))
+    return (start.select("key", F.lit(STORED).cast("long").alias("seq"), "at", F.lit(1).alias("weight"))
+            .unionByName(moves.where("before IS NOT NULL").select("key", "seq", F.col("before").alias("at"),
+                                                                  F.lit(-1).alias("weight")))
+            .unionByName(moves.where("after IS NOT NULL").select("key", "seq", F.col("after").alias("at"),
+                                                                 F.lit(1).alias("weight"))))
+
+
+def capped_sum(k: int, *counts: DataFrame) -> DataFrame:
+    """(seq, count): the sum of several counts per seq, at most k."""
+    rows = counts[0].select("seq", "count")
+    for more in counts[1:]:
+        rows = rows.unionByName(more.select("seq", "count"))
+    return rows.groupBy("seq").agg(F.least(F.lit(k), F.sum("count")).cast("long").alias("count"))
 
 
 def running_counts(seed: DataFrame, commands: DataFrame, k: int, lookback_micros: int,
-                   block_seqs: int = DEFAULT_BLOCK_SEQS,
-                   distinct_members: bool = True) -> DataFrame:
-    """For every command (key, seq, member, at): min(k, number of distinct
-    members whose latest time among ``seed`` and the key's commands with a
-    smaller seq is >= at - lookback).  Returns (seq, count).
-
-    ``seed`` (key, member, at) precedes every command.  Commands are cut into
-    blocks of ``block_seqs`` sequence numbers; each (key, block) is scanned
-    in seq order from the merged state of the seed and earlier blocks, so
-    no task holds more than one block of one key.
+                   block_seqs: int = DEFAULT_BLOCK_SEQS, distinct_members: bool = True,
+                   removed: DataFrame | None = None) -> DataFrame:
+    """For every command (key, seq, member, at): min(k, number of members whose
+    latest time is >= at - lookback) over ``seed`` (key, member, at), which
+    precedes every command, and the key's commands with a smaller seq.  Without
+    ``distinct_members`` each row counts by itself.  Returns (seq, count).
+
+    ``removed`` holds further stored rows (key, seq, member, at) that count only
+    up to command ``seq``.
     """
-    cmds = commands.select("key", "seq", "member", "at",
-                           F.floor(F.col("seq") / F.lit(block_seqs)).cast("long").alias("block"))
-    summaries = latest_members(
-        seed.select("key", "member", "at", F.lit(SEED_BLOCK).cast("long").alias("block"))
-        .unionByName(cmds.select("key", "member", "at", "block")), k, distinct_members)
-    # Only keys that have commands need a prior state.
-    wanted = cmds.select("key").distinct()
-    summaries = summaries.join(wanted, "key", "left_semi")
-    # A block with no state before it still needs an (empty) prior group.
-    priors = summaries.groupBy("key").applyInPandas(_prior_states(k), _STATE_SCHEMA)
-    scan = _block_scan(k, lookback_micros)
-    return (cmds.groupBy("key", "block")
-            .cogroup(priors.groupBy("key", "block"))
-            .applyInPandas(scan, _COUNT_SCHEMA))
+    probes = commands.select("key", "seq", (F.col("at") - lookback_micros).alias("at"))
+    seed = seed.select("key", "member", "at").join(commands.select("key").distinct(), "key", "left_semi")
+    if distinct_members:
+        touched = commands.select("key", "member")
+        if removed is not None:
+            touched = touched.unionByName(removed.select("key", "member"))
+        latest = seed.groupBy("key", "member").agg(F.max("at").alias("at")).join(
+            touched.distinct().withColumn("_touched", F.lit(True)), ["key", "member"], "left")
+        seed = latest.where("_touched IS NULL").drop("_touched")
+        changes = latest_time_changes(latest.where("_touched").drop("_touched"), commands, removed, block_seqs)
+    else:
+        changes = commands.select("key", "seq", "at", F.lit(1).alias("weight"))
+        if removed is not None:
+            for seq, weight in ((F.lit(STORED).cast("long"), 1), (F.col("seq"), -1)):
+                changes = changes.unionByName(removed.select("key", seq.alias("seq"), "at",
+                                                             F.lit(weight).alias("weight")))
+    return capped_sum(k, counts_since(changes, probes),
+                      seed_counts(seed, commands, k, lookback_micros, distinct_members=False))
