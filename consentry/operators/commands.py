@@ -9,7 +9,7 @@ table it touches to a fresh folder (never over its input).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from consentry.functions.keys import assign_new_keys
@@ -68,8 +68,14 @@ class JobOutput:
         self.paths[name] = path
         return self.reg.spark.read.parquet(path)
 
-    def count(self, name: str) -> int:
-        return self.reg.spark.read.parquet(self.paths[name]).count()
+    def write_counted(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``write``, with the number of rows, counted while they are written.
+        The number is kept beside the rows, as the table ``<name>_count``."""
+        seen = Observation()
+        rows = self.write(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        number = seen.get["rows"]
+        self.write(f"{name}_count", self.reg.spark.range(1).select(F.lit(number).cast("long").alias("rows")))
+        return rows, number
 
 
 def output_for(reg: Registry, job: str, out_dir: str | None) -> JobOutput:

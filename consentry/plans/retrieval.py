@@ -290,8 +290,9 @@ def entity_compliance_scores(reg: Registry, as_of: str = AS_OF, days: int = 90)
               F.sum(F.col("s") * mv).alias("s"), F.sum(F.col("k") * mv).alias("k")))
     avg = half_away_ratio(F.col("s"), F.col("k") * 100, 3)
     viols = F.col("violations")
-    grade = (F.when((viols == 0) & (avg < 0.4), "EXCELLENT")
-             .when((viols <= 1) & (avg < 0.5), "GOOD")
+    # The exact mean s / (100 k) decides, in whole numbers: 0.3996 is still under 0.4.
+    grade = (F.when((viols == 0) & (F.col("s") < F.col("k") * 40), "EXCELLENT")
+             .when((viols <= 1) & (F.col("s") < F.col("k") * 50), "GOOD")
              .when(viols <= 3, "NEEDS IMPROVEMENT")
              .otherwise("CRITICAL"))
     return g.select("entity_name", "entity_type", F.col("total_requests").cast("long"),

@@ -15,8 +15,8 @@ WITH g AS (
     FROM g
 )
 SELECT entity_name, entity_type, total_requests, violations, avg_risk,
-       CASE WHEN violations = 0 AND avg_risk < 0.4 THEN 'EXCELLENT'
-            WHEN violations <= 1 AND avg_risk < 0.5 THEN 'GOOD'
+       CASE WHEN violations = 0 AND s < 40 * n THEN 'EXCELLENT'
+            WHEN violations <= 1 AND s < 50 * n THEN 'GOOD'
             WHEN violations <= 3 THEN 'NEEDS IMPROVEMENT'
             ELSE 'CRITICAL' END AS grade
 FROM m
