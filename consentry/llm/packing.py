@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,71 +30,95 @@ SEPARATOR = 1
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCES_TOGETHER = 4096
 REMEMBERED_WORDS = 1_000_000
-WORDS_AT_ONCE = 64
+WORDS_AT_ONCE = 1000
+LAST_SIGNS = r"(\pL)([!-/:-@\[-`{-~]+)(\s|$)"
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class WordTokenizer:
     """Token ids of whole texts for tokenizers that never join characters over
-    white space, so the ids of a text are those of its words in a row.
+    white space nor letters with signs, and read A-Z like a-z; so the ids of a
+    text are those of its words in a row.
 
-    Each distinct word is tokenized once and remembered; the memory is emptied
-    when it holds ``REMEMBERED_WORDS``.
+    Distinct words are tokenized once and remembered.  When ``REMEMBERED_WORDS``
+    are held, they become the older half of the memory, from which words that
+    still occur are taken over; the others are forgotten with the next half.
+    With ``plain`` the names of special tokens inside texts count as text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.ids: dict[bytes, bytes] = {}
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            new = list(set(words).difference(self.ids))
-        if len(self.ids) + len(new) > REMEMBERED_WORDS:
-            self.ids.clear()
-            new = list(set(words))
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            part = new[i:i + WORDS_AT_ONCE]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return b"".join(map(self.ids.__getitem__, words))
-
-
-_open: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
+        self.tokenizer.encode_special_tokens = plain
+        self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each distinct word as little-endian unsigned 32-bit numbers."""
+        if len(self.ids) + len(words) > REMEMBERED_WORDS:
+            self.older, self.ids = self.ids, {}
+        found = list(map(self.ids.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        missing = []
+        for i in new:
+            found[i] = self.older.get(words[i])
+            if found[i] is None:
+                missing.append(i)
+        for at in range(0, len(missing), WORDS_AT_ONCE):
+            some = missing[at:at + WORDS_AT_ONCE]
+            made = self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)
+            for i, e in zip(some, made):
+                found[i] = array("I", e.ids).tobytes()
+        self.ids.update((words[i], found[i]) for i in new)
+        return found
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text ended by a separator, and how
+        many each text has."""
+        texts = texts.fill_null("")
+        # Fewer distinct words: signs apart from letters, A-Z lowered.  Texts that may
+        # name special tokens stay as they are.
+        parted = pc.ascii_lower(pc.replace_substring_regex(texts, LAST_SIGNS, r"\1 \2\3"))
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, parted))
+        coded = words.flatten().dictionary_encode()
+        ids = [*self.ids_of_words(coded.dictionary.to_pylist()), array("I", [SEPARATOR]).tobytes()]
+        ends = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
+        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(ids) - 1)
+        after = np.fromiter(map(len, ids), np.int64, len(ids))[codes].cumsum() // 4
+        out = np.frombuffer(b"".join(np.array(ids, object)[codes].tolist()), np.int32)
+        return out, np.diff(after[ends + np.arange(len(ends))], prepend=0)
+
+
+_open: dict[tuple[str, bool], WordTokenizer] = {}
+
+
+def _tokenizer(path: str, plain: bool) -> WordTokenizer:
     """One tokenizer per worker process, whose memory outlives a task."""
-    if path not in _open:
-        _open[path] = WordTokenizer(path)
-    return _open[path]
+    if (path, plain) not in _open:
+        _open[path, plain] = WordTokenizer(path, plain)
+    return _open[path, plain]
 
 
 def tokenized_pieces(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS,
-                     key: str = "doc_id", text: str = "text") -> DataFrame:
+                     key: str = "doc_id", text: str = "text", plain: bool = True) -> DataFrame:
     """One row per piece: its document, number, first token, length and token
-    ids.  A NULL or empty text is one piece, the separator."""
-    end = np.array([SEPARATOR], "<u4").tobytes()
-
+    ids.  A NULL or empty text is one piece, the separator.  With ``plain`` a
+    text cannot bring about special tokens by naming them."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _tokenizer(vocabulary)
+        tokenize = _tokenizer(vocabulary, plain)
         for batch in batches:
-            ids, rows = [], []
-            for n, body in enumerate(batch.column("text").to_pylist()):
-                ids.append(ids_of(body) + end)
-                size = len(ids[-1]) // 4
-                rows += [(n, i, at, min(room, size - at)) for i, at in enumerate(range(0, size, room))]
-            doc, piece, start, length = np.array(rows, np.int64).reshape(-1, 4).T.copy()
+            if not batch.num_rows:
+                continue
+            ids, sizes = tokenize(batch.column("text"))
+            many = -(-sizes // room)
+            doc = np.repeat(np.arange(len(sizes)), many)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(many) - many, many)
+            length = np.minimum(sizes[doc] - piece * room, room)
             cuts = np.append(0, np.cumsum(length)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
-                 pa.array(length), pa.ListArray.from_arrays(cuts, np.frombuffer(b"".join(ids), "<i4"))],
+                [batch.column("key").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * room),
+                 pa.array(length), pa.ListArray.from_arrays(cuts, pa.array(ids))],
                 names=["doc_id", "piece", "start", "length", "ids"])
 
     texts = in_small_batches(docs).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -184,11 +210,12 @@ def pack(pieces: DataFrame, room: int = SEQUENCE_TOKENS, together: int = SEQUENC
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, room: int = SEQUENCE_TOKENS, key: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", plain: bool = True) -> DataFrame:
     """Tokenize and pack ``docs``; one row per piece with its token ids and its
     place.  The ids of a sequence's pieces by offset are the sequence.  Repeated rows are packed
-    as often as they occur, rows without a key too; no rows give no sequences."""
-    return pack(tokenized_pieces(docs, vocabulary, room, key, text), room)
+    as often as they occur, rows without a key too; no rows give no sequences.
+    Names of special tokens inside texts stay text unless ``plain`` is false."""
+    return pack(tokenized_pieces(docs, vocabulary, room, key, text, plain), room)
 
 
 def _crc32(ids: Column) -> Column:
@@ -202,9 +229,9 @@ def _crc32(ids: Column) -> Column:
 
 def pack_corpus(spark, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Place of every document in training sequences of 4096 tokens, with a
-    checksum of its ids in their stead.  The vocabulary file defaults to the one
+    checksum of its ids, as the tokenizer gives them, in their stead.  The vocabulary file defaults to the one
     in the folder TOKENIZER_DIR names."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    packed = pack_documents(table(spark, folder, "documents"), path)
+    packed = pack_documents(table(spark, folder, "documents"), path, plain=False)
     return packed.select("doc_id", "piece", "start", "length", _crc32(F.col("ids")).alias("ids_crc32"),
                          "offset", "sequence_id")

@@ -63,3 +63,14 @@ def test_checksums_of_a_stored_corpus_are_those_of_the_ids(spark, small):
     got = {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in pack_corpus(spark, small, PATH).collect()}
     ids = pack_documents(spark.read.parquet(f"{small}/documents.parquet"), PATH).collect()
     assert got == {(r["doc_id"], r["piece"]): zlib.crc32(np.array(r["ids"], "<u4").tobytes()) for r in ids}
+
+
+def test_special_tokens_in_texts_count_as_the_caller_says(documents):
+    texts = ["a <|endoftext|> b", "END<|endoftext|>. <|ENDOFTEXT|>!", "it's <| a |> test..."]
+    plain = Tokenizer.from_file(PATH)
+    for escaped in (False, True):
+        plain.encode_special_tokens = escaped
+        rows = pack_documents(documents(texts), PATH, plain=escaped).collect()
+        want = {i: [*plain.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+        assert {r["doc_id"]: r["ids"] for r in rows} == want
+        assert (49407 in want[0]) != escaped
