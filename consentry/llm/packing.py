@@ -29,7 +29,7 @@ SEQUENCE_TOKENS = 4096
 SEPARATOR = 1
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCES_TOGETHER = 4096
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_AT_ONCE = 1000
 LAST_SIGNS = r"(\pL)([!-/:-@\[-`{-~]+)(\s|$)"
 
