@@ -8,16 +8,15 @@ at once or holding the corpus in one place:
    two equal strings of ``size`` bytes hold a pair of picked positions at equal
    distance from their starts.  The short strings at picked positions are ranked
    first, bucket by bucket.  Where none of them occurs twice, no long string can.
-2. Long ties are settled at the repeated samples alone: where a sample and the
-   ``size`` + 132 bytes from it on occur twice, so do all strings that start from
-   it up to 132 bytes later.  Of each such tie only the first occurrence goes on.
-3. The other suffixes near a repeated sample are dealt into buckets by their
-   first ``size`` bytes, and each bucket is sorted on its own.
+2. Only suffixes near a repeated sample can tie over ``size`` bytes.  They are
+   dealt into buckets, and each bucket is sorted on its own.  The least run of
+   ``ANCHOR`` bytes in a string names its bucket: equal strings meet, and
+   neighbours in a text mostly stay together.
 
 Strings are compared by 64-bit hashes; samples, which only say where to look,
 make do with four bytes.  A task holds one bucket, whose number grows with the
-corpus.  Copies that lie together are settled there and sent on once, so a
-passage that a third of all texts share does not fill a bucket.
+corpus.  Copies that lie together are settled there and sent on
+once, so a passage that a third of all texts share does not fill a bucket.
 """
 
 from __future__ import annotations
@@ -39,9 +38,10 @@ COVER, PERIOD = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]), 133
 SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 24 << 20, 6 << 20
 BYTES_AT_ONCE = 16 << 20
 PIECE = 1 << 18
+ANCHOR = 16
 
-DEALT = "bucket int, texts binary, counts binary, starts binary, hashes binary, later binary"
-REPEATED = "text_key long, starts binary, later binary"
+DEALT = "bucket int, texts binary, counts binary, starts binary, hashes binary"
+REPEATED = "text_key long, starts binary"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
 
 _LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -72,6 +72,17 @@ class Hasher:
         return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _least_within(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` values in a row."""
+    count = len(values) - width + 1
+    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[:len(values)] = values
+    blocks = blocks.reshape(-1, width)
+    up = np.minimum.accumulate(blocks, axis=1).ravel()
+    down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(down[:count], up[width - 1:width - 1 + count])
+
+
 def _sampled(size: int, count: int) -> np.ndarray:
     """The cover's positions among the first ``count``."""
     periods = np.arange(-(-count // PERIOD)) * PERIOD
@@ -108,13 +119,11 @@ def _unpack(packed) -> np.ndarray:
     return np.unique(np.concatenate(lists))
 
 
-def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], buckets: int,
-          lowest: int) -> Iterator[tuple]:
+def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], anchors: list[np.ndarray],
+          buckets: int, lowest: int) -> Iterator[tuple]:
     """Rows of ``DEALT`` for some texts: strings that already repeat among them,
-    marked by missing hashes, and each distinct string once for its bucket, with
-    its hash from byte ``lowest`` on."""
-    by_key = np.argsort(keys, kind="stable")  # the first of equal strings is that of the least key
-    keys, starts, hashes = ([of[i] for i in by_key] for of in (keys, starts, hashes))
+    marked by missing hashes, and each distinct string once for the bucket that
+    its anchor names, with its hash from byte ``lowest`` on."""
     text = np.repeat(np.arange(len(keys)), [len(s) for s in starts])
     start, value = np.concatenate(starts), np.concatenate(hashes)
     order = np.argsort(value, kind="stable")
@@ -125,10 +134,6 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
     first[order[1:][equal]] = False
     names = np.array(keys, np.int64)
-    leader = np.empty(len(value), np.int64)
-    leader[order] = order[np.maximum.accumulate(np.where(np.append(True, ~equal), np.arange(len(order)), 0))]
-    later = (names[text] != names[text[leader]]) | (start != start[leader])
-    del leader
 
     def row(bucket: int, some: np.ndarray, known: bool) -> tuple:
         texts, counts = np.unique(text[some], return_counts=True)
@@ -136,14 +141,14 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
         firsts = np.cumsum(counts) - counts
         steps[firsts] = start[some[firsts]]  # each text counts from its own beginning
         return (bucket, names[texts].tobytes(), counts.astype(np.int64).tobytes(), _planes(steps),
-                None if known else _planes(value[some], lowest, 7 if lowest else 8),
-                np.packbits(later[some]).tobytes() if known else None)
+                None if known else _planes(value[some], lowest, lowest + 4 if lowest else 8))
 
     if repeated.any():
         some = np.flatnonzero(repeated)
         yield row(int(value[some[0]] % np.uint64(buckets)), some, True)
     single = np.flatnonzero(first)
-    bucket = ((value[single] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    anchor = mixed(np.concatenate(anchors)[single])
+    bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     for b in range(buckets):
@@ -152,46 +157,33 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], b
 
 
 def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Sort one bucket; the starts, text by text, of strings that occur twice, and
-    those of them that are not the first occurrence."""
-    name, start, value, later = [], [], [], []
-    for texts, counts, starts, hashes, mask in bucket[["texts", "counts", "starts", "hashes", "later"]].itertuples(index=False):
-        counts = np.frombuffer(counts, np.int64)
-        size = int(counts.sum())
-        steps = _from_planes(starts, size, np.int64)
-        at, firsts = np.cumsum(steps), np.cumsum(counts) - counts
-        at -= np.repeat(at[firsts] - steps[firsts], counts)
-        name.append(np.repeat(np.frombuffer(texts, np.int64), counts))
-        start.append(at)
-        if hashes is not None:
-            value.append((len(name) - 1, _from_planes(hashes, size, np.uint64)))
-        later.append(None if mask is None else np.unpackbits(np.frombuffer(mask, np.uint8), count=size).astype(bool))
-    ranked = np.concatenate([np.zeros(0, np.uint64), *(v for _, v in value)])
+    """Sort one bucket; the starts, text by text, of strings that occur twice."""
+    sizes = [int(np.frombuffer(c, np.int64).sum()) for c in bucket["counts"]]
+    values = [None if h is None else _from_planes(h, n, np.uint64) for h, n in zip(bucket["hashes"], sizes)]
+    ranked = np.concatenate([np.zeros(0, np.uint64), *(v for v in values if v is not None)])
     ranked.sort()
     twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
     del ranked
-    groups = []
-    for i, v in value:
-        place = np.minimum(np.searchsorted(twice, v), max(len(twice) - 1, 0))
-        some = np.flatnonzero(twice[place] == v) if len(twice) else np.zeros(0, np.int64)
-        name[i], start[i] = name[i][some], start[i][some]
-        groups.append(place[some])
-    found = [i for i, _ in value]
-    if found:  # the first occurrence of each string in this bucket
-        group, names, starts = (np.concatenate(x) for x in (groups, [name[i] for i in found], [start[i] for i in found]))
-        order = np.lexsort((starts, names, group))
-        lead = order[np.searchsorted(group[order], group)]
-        mask = (names != names[lead]) | (starts != starts[lead])
-        for i, part in zip(found, np.split(mask, np.cumsum([len(g) for g in groups])[:-1])):
-            later[i] = part
-    rows = []
-    for names, starts, mask in zip(name, start, later):
-        cuts = np.flatnonzero(np.diff(names, prepend=names[:1] - 1, append=names[-1:] + 1))
+    keys, found = [], []
+    for texts, counts, starts, size, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], sizes, values):
+        names, counts = np.frombuffer(texts, np.int64), np.frombuffer(counts, np.int64)
+        steps = _from_planes(starts, size, np.int64)
+        start, firsts = np.cumsum(steps), np.cumsum(counts) - counts
+        start -= np.repeat(start[firsts] - steps[firsts], counts)
+        if value is None:
+            some = np.ones(len(start), bool)
+        elif len(twice):
+            place = np.searchsorted(twice, value)
+            some = twice[np.minimum(place, len(twice) - 1)] == value
+        else:
+            continue
+        text = np.repeat(np.arange(len(names)), counts)[some]
+        start = start[some]
+        cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1)) if len(text) else []
         for low, high in zip(cuts[:-1], cuts[1:]):
-            some, after = starts[low:high], starts[low:high][mask[low:high]]
-            # Repeated rows of one text lie together.
-            rows.append((names[low], _pack(np.unique(some)), _pack(np.unique(after)) if len(after) else None))
-    return pd.DataFrame(rows, columns=["text_key", "starts", "later"])
+            keys.append(names[text[low]])
+            found.append(_pack(start[low:high]))
+    return pd.DataFrame({"text_key": np.array(keys, np.int64), "starts": found})
 
 
 def _packed_text(text: Column) -> Column:
@@ -210,53 +202,43 @@ def _bytes(text: str | bytes | None) -> bytes:
 
 
 def _dealing(length: int, size: int, buckets: int):
-    """Deals the strings of ``length`` bytes at picked starts: the cover's; with a
-    column ``near``, the samples it numbers; with a column ``settled`` too, all
-    places near those samples but the ones right after the settled samples."""
+    """Deals the strings of ``length`` bytes at picked starts: the cover's, or
+    those near the repeated samples that a column ``near`` numbers."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashed = Hasher(length)
-        keys, starts, hashes, held, lowest = [], [], [], 0, 3
+        runs = Hasher(ANCHOR)
+        keys, starts, hashes, anchors, held, lowest = [], [], [], [], 0, 3
         names = [c.split()[0] for c in DEALT.split(", ")]
         for batch in batches:
-            near = settled = [None] * len(batch)
+            near = [None] * len(batch)
             if "near" in batch:
                 near, lowest = batch["near"], 0
-            if "settled" in batch:
-                settled = batch["settled"]
-            for key, text, around, done in zip(batch["text_key"], batch["text"], near, settled):
+            for key, text, around in zip(batch["text_key"], batch["text"], near):
                 raw = np.frombuffer(_bytes(text), np.uint8)
                 count = len(raw) - size + 1
                 if count < 1:
                     continue
-                if "settled" in batch:
-                    change = np.zeros(len(raw) + PERIOD, np.int32)
+                if around is None:
+                    some = _sampled(size, len(raw) - length + 1)
+                else:
+                    change = np.zeros(len(raw) + 1, np.int32)
                     places = _sample_places(_unpack(around))
                     np.add.at(change, np.maximum(places - PERIOD + 1, 0), 1)
                     np.add.at(change, places + 1, -1)
-                    some = np.cumsum(change[:count]) > 0
-                    if done is not None and len(done):
-                        change[:] = 0
-                        places = _sample_places(_unpack(done))
-                        np.add.at(change, places, 1)
-                        np.add.at(change, places + PERIOD, -1)
-                        some &= np.cumsum(change[:count]) == 0
-                    some = numbers = np.flatnonzero(some)
-                else:
-                    numbers = np.arange(len(_sampled(size, len(raw) - length + 1))) if around is None else _unpack(around)
-                    some = _sample_places(numbers)
-                    inside = some <= len(raw) - length
-                    numbers, some = numbers[inside], some[inside]
+                    some = np.flatnonzero(np.cumsum(change[:count]))
                 if not len(some):
                     continue
                 keys.append(key)
-                starts.append(numbers)
+                starts.append(np.arange(len(some)) if around is None else some)
                 hashes.append(hashed(raw, some))
+                anchors.append(hashes[-1] if around is None else _least_within(
+                    runs(raw, np.arange(len(raw) - ANCHOR + 1)), size - ANCHOR + 1)[some])
                 held += 8 * len(some)
                 if held > BYTES_AT_ONCE:
-                    yield pd.DataFrame(_deal(keys, starts, hashes, buckets, lowest), columns=names)
-                    keys, starts, hashes, held = [], [], [], 0
+                    yield pd.DataFrame(_deal(keys, starts, hashes, anchors, buckets, lowest), columns=names)
+                    keys, starts, hashes, anchors, held = [], [], [], [], 0
         if keys:
-            yield pd.DataFrame(_deal(keys, starts, hashes, buckets, lowest), columns=names)
+            yield pd.DataFrame(_deal(keys, starts, hashes, anchors, buckets, lowest), columns=names)
 
     return deal
 
@@ -265,20 +247,14 @@ def _without(size: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, found, ties in zip(batch["doc_id"], batch["text"], batch["repeats"], batch["ties"]):
+            for doc, text, found in zip(batch["doc_id"], batch["text"], batch["repeats"]):
                 raw = _bytes(text)
-                if found is None and ties is None:
+                if found is None:
                     rows.append((doc, len(raw), [], raw))
                     continue
-                none = np.zeros(0, np.int64)
-                starts = none if found is None else _unpack(found)
-                places = none if ties is None else _sample_places(_unpack(ties))
-                low = np.concatenate([starts, places])
-                high = np.concatenate([starts + size, places + size + PERIOD - 1])
-                order = np.argsort(low, kind="stable")
-                low, high = low[order], np.maximum.accumulate(high[order])
-                apart = np.flatnonzero(low[1:] > high[:-1])
-                low, high = low[np.append(0, apart + 1)], high[np.append(apart, len(high) - 1)]
+                starts = _unpack(found)
+                apart = np.flatnonzero(np.diff(starts) > size)
+                low, high = starts[np.append(0, apart + 1)], starts[np.append(apart, len(starts) - 1)] + size
                 kept = b"".join(raw[a:b] for a, b in zip([0, *high], [*low, len(raw)]))
                 rows.append((doc, len(raw), [{"start": int(a), "end": int(b)} for a, b in zip(low, high)], kept))
             out = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
@@ -302,20 +278,15 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, key: str = "doc_id", text:
     # Both joins below read one shuffle of these rows.
     keyed = docs.select(text_key, F.col(key).cast("string").alias("doc_id"), _packed_text(F.col(text)).alias("text"))
 
-    buckets = 1 + total // BYTES_PER_BUCKET
-
     def repeats(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         return (rows.mapInPandas(_dealing(length, size, buckets), DEALT)
                 .groupBy("bucket").applyInPandas(_repeats, REPEATED)
-                .groupBy("text_key").agg(F.collect_set("starts").alias("found"), F.collect_set("later").alias("later")))
+                .groupBy("text_key").agg(F.collect_set("starts").alias("found")))
 
     samples = repeats(docs.select(text_key, F.col(text).alias("text")), size - PERIOD + 1, 1 + total // SAMPLED_BYTES_PER_BUCKET)
-    near = stored(samples.select("text_key", F.col("found").alias("near")), "near")
-    ties = stored(repeats(keyed.join(near, "text_key"), size + PERIOD - 1, buckets), "ties")
-    settled = near.join(ties.select("text_key", F.col("later").alias("settled")), "text_key", "left")
-    found = repeats(keyed.join(settled, "text_key"), size, buckets).select("text_key", F.col("found").alias("repeats"))
-    return (keyed.join(ties.select("text_key", F.col("found").alias("ties")), "text_key", "left")
-            .join(found, "text_key", "left").mapInPandas(_without(size), RESULT))
+    near = keyed.join(stored(samples.withColumnRenamed("found", "near"), "near"), "text_key")
+    found = repeats(near, size, 1 + total // BYTES_PER_BUCKET)
+    return keyed.join(found.withColumnRenamed("found", "repeats"), "text_key", "left").mapInPandas(_without(size), RESULT)
 
 
 def repeated_text(spark, folder: str) -> DataFrame:
