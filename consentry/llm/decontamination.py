@@ -25,6 +25,8 @@ SEED_WORDS = 3
 LEAST_SCORE = 0.5
 MISMATCH, GAP = 0.5, 0.5
 LEAST_SEEDS = 8
+# Runs whose words, drawn by their shares of the corpus, would meet less often than this are seeds.
+RARE = 2.5e-7
 ITEMS_AT_ONCE = 20_000
 
 # Letters, digits and non-ASCII bytes make words; all else parts them.
@@ -100,11 +102,11 @@ class Seeds:
         for i, words in enumerate(items):
             share = np.array([counts.get(int(w), 0) + 1.0 for w in words]) / (total + 1.0)
             count = max(0, len(words) - SEED_WORDS + 1)
-            chance = np.ones(count) * (total + 1.0)
+            chance = np.ones(count)
             for k in range(SEED_WORDS):
                 chance *= share[k:k + count]
-            # Runs that chance would hardly bring about, and the rarest of each item.
-            rare = np.union1d(np.flatnonzero(chance < 1), np.argsort(chance, kind="stable")[:LEAST_SEEDS])
+            # Word shares alone decide, so a corpus of any size gives an item the same seeds.
+            rare = np.union1d(np.flatnonzero(chance < RARE), np.argsort(chance, kind="stable")[:LEAST_SEEDS])
             runs.append(_runs(words)[rare])
             owner.append(np.full(len(rare), i))
             at.append(rare)

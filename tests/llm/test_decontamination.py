@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from consentry.llm.decontamination import find_test_items
+import numpy as np
+
+from consentry.llm.decontamination import Seeds, find_test_items
 
 
 def test_copies_are_found_and_clean_texts_are_not(spark, documents):
@@ -43,3 +45,12 @@ def test_copies_are_found_and_clean_texts_are_not(spark, documents):
     assert [(x["item_id"], x["first_word"]) for x in got[len(texts) - 1]] == [(3, 20000), (5, 29000 + len(items[3]))]
     assert find_test_items(documents([]).limit(0), benchmark).count() == 0
     assert find_test_items(documents(["x"]), benchmark.limit(0)).first()["leaks"] == []
+
+
+def test_seeds_do_not_depend_on_the_size_of_the_corpus():
+    rng = np.random.default_rng(4)
+    items = [rng.integers(1, 400, 40).astype(np.uint64) for _ in range(5)]
+    counts = {w: int(rng.integers(1, 9000)) for w in range(1, 400)}
+    total = sum(counts.values())
+    small, large = (Seeds([*range(5)], items, {w: n * k for w, n in counts.items()}, total * k) for k in (1000, 10**9))
+    assert small.runs.tolist() == large.runs.tolist() and len(small.runs) > 40
