@@ -231,8 +231,8 @@ def _dealing(length: int, size: int, buckets: int):
                 keys.append(key)
                 starts.append(np.arange(len(some)) if around is None else some)
                 hashes.append(hashed(raw, some))
-                anchors.append(hashes[-1] if around is None else _least_within(
-                    runs(raw, np.arange(len(raw) - ANCHOR + 1)), size - ANCHOR + 1)[some])
+                every = runs(raw, np.arange(len(raw) - ANCHOR + 1))
+                anchors.append(_least_within(every, length - ANCHOR + 1)[some])
                 held += 8 * len(some)
                 if held > BYTES_AT_ONCE:
                     yield pd.DataFrame(_deal(keys, starts, hashes, anchors, buckets, lowest), columns=names)
