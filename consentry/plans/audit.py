@@ -46,10 +46,9 @@ def denied_attempts(reg: Registry, as_of: str = AS_OF, days: int = 30,
 
     ``with_request=False`` gives the logs-only listing (logs without a request
     stay)."""
-    logs = (distinct_logs(reg, "action_timestamp", "action_by", "action_result",
-                          "denial_reason", "ip_address")
-            .where((F.col("action_result") == "DENIED")
-                   & (F.col("action_timestamp") >= days_before(as_of, days))))
+    logs = distinct_logs(reg, "action_timestamp", "action_by", "action_result", "denial_reason", "ip_address",
+                         where=(F.col("action_result") == "DENIED")
+                         & (F.col("action_timestamp") >= days_before(as_of, days)))
     if not with_request:
         return (logs.select("log_id", "action_timestamp", "action_by", "denial_reason",
                             "ip_address", "request_id")

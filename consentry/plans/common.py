@@ -9,7 +9,7 @@ skewed partitions of hot credentials or organisations).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.columns import full_name
@@ -38,21 +38,20 @@ def entity_names(reg: Registry, *extra: str) -> DataFrame:
     return reg.authorized_entities.select("entity_id", "entity_name", *extra)
 
 
-def distinct_logs(reg: Registry, *cols: str) -> DataFrame:
-    """Audit logs with repeated deliveries collapsed.
+def distinct_logs(reg: Registry, *cols: str, where: Column | None = None,
+                  of: DataFrame | None = None) -> DataFrame:
+    """Audit logs with repeated deliveries collapsed: all, those that meet
+    ``where``, or those of the requests in ``of``.  Both cut the logs down before
+    they are shuffled.
 
     Copies of a log carry the same ``log_id`` and are identical, so one row per
     ``log_id`` is the distinct set.  The logs are hash-partitioned by
     ``request_id`` first: the de-duplication and a following join on
     ``request_id`` then reuse that one shuffle.
     """
-    wanted = list(dict.fromkeys(["log_id", "request_id", *cols]))
-    logs = reg.access_logs.select(*wanted)
+    logs = reg.access_logs.select(*dict.fromkeys(["log_id", "request_id", *cols]))
+    if where is not None:
+        logs = logs.where(where)
+    if of is not None:
+        logs = wanted(logs, of, "request_id")
     return logs.repartition("request_id").dropDuplicates(["request_id", "log_id"])
-
-
-def logs_of_requests(requests: DataFrame, reg: Registry, *log_cols: str) -> DataFrame:
-    """requests left-joined to their distinct logs (one row per request and log,
-    or one row with NULL log columns for a request without logs)."""
-    logs = distinct_logs(reg, *log_cols).where(F.col("request_id").isNotNull())
-    return requests.join(logs, "request_id", "left")

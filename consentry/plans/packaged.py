@@ -104,7 +104,7 @@ def citizen_access_history(reg: Registry, as_of: str = AS_OF, days_back: int = 3
     if citizen_id is not None:
         ids = ids.where(F.col("citizen_id") == citizen_id)
     ents = reg.authorized_entities.select("entity_id", "entity_name")
-    logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result")
+    logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result", of=req)
     j = (req.join(ids, "digital_id", "inner").join(ents, "entity_id", "inner")
          .join(logs, "request_id", "left"))
     return (j.select("citizen_id", "request_id", "request_date", "entity_name", "data_category",
@@ -123,7 +123,7 @@ def entity_activity(reg: Registry, as_of: str = AS_OF, days_back: int = 30,
         req = req.where(F.col("entity_id") == entity_id)
     req = req.select("entity_id", "request_id", "request_date", "data_category",
                      "request_status", "risk_score")
-    logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result")
+    logs = distinct_logs(reg, "action_type", "action_timestamp", "action_result", of=req)
     j = req.join(logs, "request_id", "left")
     return (j.select("entity_id", "request_id", "request_date", "data_category",
                      "request_status", risk_double().alias("risk_score"), "log_id",

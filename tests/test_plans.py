@@ -36,3 +36,11 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(retrieval.request_stats_by_status(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "purpose" not in scan and "user_agent" not in scan
+
+
+def test_logs_are_cut_down_before_they_are_shuffled(spark, small):
+    plan = audit.denied_attempts(spark, small)._jdf.queryExecution().executedPlan()
+    pushed = [part[:3000] for part in plan.toJSON().split('"dataFilters"')[1:]]
+    assert any("DENIED" in p and "action_timestamp" in p for p in pushed)
+    for report in (packaged.citizen_access_history, packaged.entity_activity):
+        assert "LeftSemi" in _plan(report(spark, small)), report.__name__
