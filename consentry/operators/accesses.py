@@ -8,28 +8,33 @@ for fills a task, and no access is joined to every consent of its person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from consentry.functions.columns import AS_OF, ts_lit
+from consentry.functions.columns import AS_OF, MICROS_PER_DAY, ts_lit
+from consentry.functions.sequences import running_max_before
 from consentry.operators.commands import conform, new_keys, output_for
 from consentry.sources.registry import Registry, registry_job
 
 BREACHES = ["UNAUTHORIZED_ACCESS", "TIME_VIOLATION", "CONSENT_BREACH"]
 
 
+def end_unknown(as_of: str) -> Column:
+    """Whether a consent is stored as ended without saying when: REVOKED without a
+    revocation date, or EXPIRED with its expiry missing or still to come."""
+    return F.coalesce(((F.col("consent_status") == "REVOKED") & F.col("revoked_date").isNull())
+                      | ((F.col("consent_status") == "EXPIRED")
+                         & (F.col("expiry_date").isNull() | (F.col("expiry_date") > ts_lit(as_of)))), F.lit(False))
+
+
 def consent_periods(reg: Registry, as_of: str = AS_OF) -> DataFrame:
     """When each consent was in force: from ``start`` until just before ``end``
     (NULL: still open), per citizen and category.
 
-    Left out, as they never count: consents without a grant date, REVOKED ones
-    without a revocation date, and EXPIRED ones whose expiry is missing or still
-    to come at ``as_of``."""
-    unclear = (((F.col("consent_status") == "REVOKED") & F.col("revoked_date").isNull())
-               | ((F.col("consent_status") == "EXPIRED")
-                  & (F.col("expiry_date").isNull() | (F.col("expiry_date") > ts_lit(as_of)))))
+    Left out, as they never count: consents without a grant date and those that
+    ended nobody knows when."""
     after_expiry = F.timestamp_add("MICROSECOND", F.lit(1), F.col("expiry_date"))
-    return (reg.consent_records.where(~F.coalesce(unclear, F.lit(False)))
+    return (reg.consent_records.where(~end_unknown(as_of))
             .select("citizen_id", "data_category_id", F.col("granted_date").alias("start"),
                     F.least(after_expiry, F.col("revoked_date")).alias("end"))
             .where("start IS NOT NULL AND (end IS NULL OR end > start)"))
@@ -93,3 +98,53 @@ def detect_access_violations(reg: Registry, as_of: str = AS_OF, out_dir: str | N
     out.write("violations", reg.violations.unionByName(conform(fresh, "violations")))
     return found.select("request_id", "violation_type", "entity_id", "accesses", "first_access", "last_access",
                         "recorded")
+
+
+@registry_job
+def replay_strict_policy(reg: Registry, as_of: str = AS_OF, days_at_once: int = 30) -> DataFrame:
+    """Which past requests stricter admission rules would have let through.
+
+    Per request, at its own time: was the credential valid, did the citizen's
+    latest consent for the category hold, and did the latest of those given to
+    this type of organisation, or to any, hold?
+
+    Each request looks back along its citizen's consents, sorted by time.  They
+    are read in stretches of ``days_at_once`` with the latest consent carried
+    over, so a citizen whom everybody asks about does not fill a task.
+    """
+    given_to = F.concat(F.lit("type "), F.col("entity_type"))
+    consents = reg.consent_records.where("granted_date IS NOT NULL").select(
+        "citizen_id", F.col("data_category_id").alias("category_id"),
+        (F.unix_micros(F.col("granted_date").cast("timestamp")) * 2).alias("moment"),
+        F.struct("granted_date", "consent_id", "expiry_date", "revoked_date",
+                 end_unknown(as_of).alias("unclear")).alias("consent"),
+        F.explode(F.array(F.lit("all"), F.coalesce(given_to, F.lit("untyped")))).alias("scope"))
+    at = F.col("request_date")
+    valid = F.coalesce(at.between(F.col("issue_date"), F.col("expiry_date")), F.lit(False))
+    known = F.col("citizen_id").isNotNull() & F.col("category_id").isNotNull()
+    scopes = (F.when(known, F.array_compact(F.array(F.lit("all"), F.lit("untyped"), given_to)))
+              .otherwise(F.array(F.lit("none"))))  # nobody's consent: looks back on nothing
+    asked = (reg.access_requests.select("request_id", "entity_id", "digital_id", "data_category", "request_date")
+             .join(reg.digital_ids.select("digital_id", "citizen_id", "issue_date", "expiry_date"), "digital_id", "left")
+             .join(reg.authorized_entities.select("entity_id", "entity_type"), "entity_id", "left")
+             .join(reg.data_categories.select("category_id", F.col("category_name").alias("data_category")),
+                   "data_category", "left")
+             .select("request_id", "request_date", valid.alias("credential_valid"),
+                     F.coalesce("citizen_id", "request_id").alias("citizen_id"),
+                     F.coalesce("category_id", F.lit(0)).alias("category_id"),
+                     (F.unix_micros(at.cast("timestamp")) * 2 + 1).alias("moment"), F.explode(scopes).alias("scope")))
+    latest = running_max_before(consents.unionByName(asked, allowMissingColumns=True),
+                                ["citizen_id", "category_id", "scope"], "moment", F.col("consent"), "latest",
+                                block=2 * MICROS_PER_DAY * days_at_once).where("request_id IS NOT NULL")
+
+    def holds(consent: str) -> Column:
+        ended = ((F.col(f"{consent}.expiry_date") < at) | (F.col(f"{consent}.revoked_date") <= at)
+                 | F.col(f"{consent}.unclear"))
+        return F.col(consent).isNotNull() & ~F.coalesce(ended, F.lit(False))
+
+    for_all = F.col("scope") == "all"
+    return (latest.groupBy("request_id", "request_date", "credential_valid")
+            .agg(F.max(F.when(for_all, F.col("latest"))).alias("any"),
+                 F.max(F.when(~for_all, F.col("latest"))).alias("own"))
+            .select("request_id", "credential_valid", holds("any").alias("consent_any_type"),
+                    holds("own").alias("consent_own_type")))

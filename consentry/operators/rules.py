@@ -21,6 +21,7 @@ from consentry.operators.commands import conform, new_keys, output_for
 from consentry.operators.lookups import (CITIZEN_HOLIDAY, CITIZEN_WEEKDAY, REQUEST_HOLIDAY,
                                          REQUEST_WEEKDAY, calendar_gate)
 from consentry.operators.requests import attempt_logs, high_risk_alert_rows
+from consentry.plans.common import distinct_logs, wanted
 from consentry.sources.registry import Registry, registry_job
 
 # Error codes of the rules, kept as data.
@@ -83,6 +84,12 @@ def gate_request_changes(reg: Registry) -> DataFrame:
 
 # ---------------------------------------------------------------- derived records
 
+def keyed_attempt_logs(reg: Registry, requests: DataFrame) -> DataFrame:
+    """ATTEMPT logs of some requests, as new rows of access_logs."""
+    logs = attempt_logs(requests).withColumn("created_date", F.col("action_timestamp"))
+    return conform(new_keys(reg, logs, "access_logs", "log_id", order_by="request_id"), "access_logs")
+
+
 @registry_job
 def audit_new_requests(reg: Registry, out_dir: str | None = None, append: bool = True
                        ) -> DataFrame:
@@ -91,13 +98,40 @@ def audit_new_requests(reg: Registry, out_dir: str | None = None, append: bool =
     logs = attempt_logs(reg.access_requests)
     if append:
         out = output_for(reg, "audit_new_requests", out_dir)
-        keyed = new_keys(reg, logs.withColumn("created_date", F.col("action_timestamp")),
-                         "access_logs", "log_id", order_by="request_id")
-        logs = out.write("new_logs", conform(keyed, "access_logs"))
+        logs = out.write("new_logs", keyed_attempt_logs(reg, reg.access_requests))
     return logs.select("request_id", "action_type", "action_timestamp", "action_by",
                        "action_result", "ip_address")
 
 
+@registry_job
+def reconcile_audit_trail(reg: Registry, out_dir: str | None = None) -> DataFrame:
+    """Match requests with their audit logs and write the ATTEMPT logs that are missing.
+
+    One row per request and problem: no ATTEMPT log (MISSING) or several
+    (REPEATED), logs from before the request (EARLY), and logs of a request that
+    is not stored (UNKNOWN_REQUEST), each with the number of logs concerned.
+    Stored logs stay as they are.
+    """
+    out = output_for(reg, "reconcile_audit_trail", out_dir)
+    logs = distinct_logs(reg, "action_type", "action_timestamp", where=F.col("request_id").isNotNull())
+    requests = reg.access_requests.select("request_id", "request_date", F.lit(True).alias("stored"))
+    trail = out.write("trail", logs.join(requests, "request_id", "full").groupBy("request_id").agg(
+        F.max("stored").alias("stored"), F.count("log_id").alias("logs"),
+        F.count_if(F.col("action_type") == "ATTEMPT").alias("attempts"),
+        F.count_if(F.col("action_timestamp") < F.col("request_date")).alias("early")))
+    missing = F.col("stored") & (F.col("attempts") == 0)
+    out.write("new_logs", keyed_attempt_logs(reg, wanted(reg.access_requests, trail.where(missing), "request_id")))
+
+    def problem(found, name, count):
+        return F.when(found, F.struct(F.lit(name).alias("problem"), count.cast("long").alias("logs")))
+
+    return trail.select("request_id", F.inline(F.array_compact(F.array(
+        problem(missing, "MISSING", F.lit(0)),
+        problem(F.col("stored") & (F.col("attempts") > 1), "REPEATED", F.col("attempts")),
+        problem(F.col("stored") & (F.col("early") > 0), "EARLY", F.col("early")),
+        problem(F.col("stored").isNull(), "UNKNOWN_REQUEST", F.col("logs"))))))
+
+
 @registry_job
 def high_risk_alerts(reg: Registry, out_dir: str | None = None, append: bool = True
                      ) -> DataFrame:

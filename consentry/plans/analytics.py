@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from consentry.functions.columns import (AS_OF, RISK_CRITICAL, RISK_HIGH, avg_risk, count_where,
-                                         days_after, days_before, frac_days, half_away_ratio, hours_in_micros, wide_sum,
+                                         days_after, days_before, frac_days, half_away_ratio, hours_in_micros, hundredths,
+                                         is_status, wide_sum,
                                          months_before, parse_ts, pct, risk_band, risk_double,
                                          micros_between, MICROS_PER_HOUR, ts_lit)
-from consentry.operators.accesses import consent_periods
+from consentry.operators.accesses import consent_periods, end_unknown
 from consentry.plans.common import distinct_logs, with_owners
 from consentry.plans.retrieval import _fanout_per_entity
 from consentry.sources.registry import Registry, registry_job
@@ -340,11 +341,10 @@ def daily_access_metrics(reg: Registry, out_dir: str | None = None) -> DataFrame
     (overwriting the table at ``out_dir``) on each run."""
     table = daily_metrics(reg.access_requests)
     path = out_dir or reg.output_dir("daily_access_metrics")
-    # The aggregate is one row per day and organisation, so it is stored by
-    # month: one shuffle by month gives each month's folder one file of
-    # useful size instead of a tiny file per day.
+    # Stored by month: rebalancing gives each month's folder few files of useful
+    # size, and splits a month that is too large for one task.
     month = F.trunc(F.col("access_day"), "month").alias("access_month")
-    (table.select("*", month).repartition("access_month").write.mode("overwrite")
+    (table.select("*", month).hint("rebalance", "access_month").write.mode("overwrite")
      .partitionBy("access_month").parquet(path))
     return reg.spark.read.parquet(path).select(
         "access_day", "entity_id", "total", "approved", "denied", "pending", "avg_risk",
@@ -403,3 +403,57 @@ def consent_cohorts(reg: Registry, as_of: str = AS_OF) -> DataFrame:
              .select("cohort_month", months(F.col("cohort_month"), month_of(now)), "citizens"))
     return (sizes.join(consenting, ["cohort_month", "month"], "left").fillna(0, ["consenting"])
             .withColumn("consenting_pct", pct(F.col("consenting"), F.col("citizens"))))
+
+
+@registry_job
+def monthly_trends(reg: Registry, as_of: str = AS_OF) -> DataFrame:
+    """Credentials issued and consents granted, revoked, lapsed and in force, for
+    each month from the first event to that of ``as_of``.
+
+    Consents that ended before they began, or nobody knows when, are left out.
+    """
+    ended = F.least("revoked_date", "expiry_date")
+    revoked = F.coalesce(F.col("revoked_date") == ended, F.lit(False))
+    consents = reg.consent_records.where(~end_unknown(as_of) & F.col("granted_date").isNotNull()
+                                         & F.coalesce(F.col("granted_date") <= ended, F.lit(True)))
+
+    def event(at, kind):
+        return F.struct(at.alias("at"), kind.alias("kind"))
+
+    events = (consents.select(F.inline(F.array(event(F.col("granted_date"), F.lit("granted")),
+                                               event(ended, F.when(revoked, "revoked").otherwise("lapsed")))))
+              .unionByName(reg.digital_ids.select(F.col("issue_date").alias("at"), F.lit("issued").alias("kind")))
+              .where(F.col("at") <= ts_lit(as_of)))
+    kinds = ["issued", "granted", "revoked", "lapsed"]
+    counts = events.groupBy(F.trunc(F.to_date("at"), "month").alias("month")).agg(
+        *(count_where(F.col("kind") == k).alias(k) for k in kinds))
+    last = F.trunc(ts_lit(as_of).cast("date"), "month")
+    months = (counts.agg(F.min("month").alias("first")).where("first IS NOT NULL")
+              .select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    so_far = Window.orderBy("month")  # one row per month
+    return (months.join(counts, "month", "left").fillna(0, kinds)
+            .withColumn("in_force", F.sum(F.expr("granted - revoked - lapsed")).over(so_far)))
+
+
+@registry_job
+def risk_backtest(reg: Registry) -> DataFrame:
+    """For each threshold of the risk score, in hundredths from 0 to 100: requests
+    flagged, requests with a violation caught and missed, precision and recall.
+
+    Requests are counted per score first, so the thresholds meet a hundred rows.
+    """
+    cases = (reg.violations.where(~is_status("status", "DISMISSED")).select("request_id").distinct()
+             .withColumn("case", F.lit(1)))
+    scores = (reg.access_requests.select("request_id", hundredths("risk_score").alias("risk"))
+              .join(cases, "request_id", "left")
+              .groupBy("risk").agg(F.count("*").alias("requests"), F.count("case").alias("cases")))
+    flagged = F.coalesce(F.col("risk") >= F.col("threshold"), F.lit(False))
+    counts = (scores.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(100))))
+              .groupBy("threshold").agg(F.sum(F.when(flagged, F.col("requests"))).alias("flagged"),
+                                        F.sum(F.when(flagged, F.col("cases"))).alias("caught"),
+                                        F.sum("cases").alias("all")))
+    every = reg.spark.range(101).select(F.col("id").cast("int").alias("threshold"))
+    return (every.join(counts, "threshold", "left").fillna(0, ["flagged", "caught", "all"])
+            .select("threshold", "flagged", "caught", (F.col("all") - F.col("caught")).alias("missed"),
+                    F.try_divide("caught", "flagged").alias("precision"),
+                    F.try_divide("caught", "all").alias("recall")))

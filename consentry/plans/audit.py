@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.columns import (AS_OF, RISK_HIGH, avg_risk, count_where, days_after,
-                                         days_before, full_name, months_before, parse_ts, pct,
+                                         days_before, full_name, is_status, months_before, parse_ts, pct,
                                          risk_double, rounded_days, rounded_hours, ts_lit,
                                          upper_date)
 from consentry.functions.sequences import previous_value, running_sum_before
@@ -412,3 +412,32 @@ def consent_timeline(reg: Registry, as_of: str = AS_OF) -> DataFrame:
     return nxt.select("consent_id", "citizen_id", "data_category_id", "entity_type",
                       "consent_status", "valid_from",
                       valid_to.alias("valid_to"), reason.alias("end_reason"))
+
+
+@registry_job
+def breach_notifications(reg: Registry) -> DataFrame:
+    """Whom to tell after a data breach: per breached organisation, the citizens
+    whose data it had viewed or downloaded by its latest breach, and those whom an
+    alert about the breach names, with what it had seen.
+
+    Only logs of requests by breached organisations are shuffled.
+    """
+    alerts = (reg.alerts.where((F.col("alert_type") == "DATA_BREACH") & ~is_status("status", "FALSE_POSITIVE")
+                               & F.col("alert_date").isNotNull())
+              .select("request_id", "citizen_id", "alert_date"))
+    breaches = alerts.join(wanted(reg.access_requests, alerts, "request_id").select("request_id", "entity_id"),
+                           "request_id")
+    breached = breaches.groupBy("entity_id").agg(F.max("alert_date").alias("breach_date"))
+    asked = reg.access_requests.select("request_id", "entity_id", "digital_id", "data_category").join(
+        breached, "entity_id")
+    seen = F.col("action_type").isin("VIEW", "DOWNLOAD") & (F.col("action_result") == "SUCCESS")
+    accesses = distinct_logs(reg, "action_timestamp", where=seen, of=asked)
+    exposed = (accesses.join(asked, "request_id").where("action_timestamp <= breach_date")
+               .join(reg.digital_ids.select("digital_id", "citizen_id"), "digital_id")
+               .groupBy("entity_id", "citizen_id").agg(
+                   F.count("*").alias("accesses"), F.max("action_timestamp").alias("last_access"),
+                   F.sort_array(F.collect_set("data_category")).alias("categories")))
+    named = breaches.where("citizen_id IS NOT NULL").select("entity_id", "citizen_id").distinct()
+    return (exposed.join(named, ["entity_id", "citizen_id"], "full").join(breached, "entity_id")
+            .select("entity_id", "citizen_id", "breach_date", F.coalesce("accesses", F.lit(0)).alias("accesses"),
+                    "last_access", F.coalesce("categories", F.array().cast("array<string>")).alias("categories")))
