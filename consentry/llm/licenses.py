@@ -37,6 +37,9 @@ FURTHER = {
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
+# Licences that ask for little more than to be named.
+PERMISSIVE = frozenset(["0bsd", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "bsl-1.0", "cc0-1.0", "isc", "mit",
+                        "unlicense", "zlib"])
 
 # Anything but a-z, digits and non-ASCII characters parts words.
 TO_WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65 <= c <= 90 else 32
@@ -46,7 +49,7 @@ TOKEN = re.compile(r"\(|\)|[A-Za-z0-9.+-]+")
 BINDS = {"or": 1, "and": 2, "with": 3}
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, "
-          "labels string, expressions array<string>, score double")
+          "labels string, expressions array<string>, usable boolean, score double")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -57,17 +60,23 @@ def _automaton() -> ahocorasick.Automaton:
     return found
 
 
-def evaluate(text: str) -> tuple[str, ...] | None:
-    """The licences that the expression at the start of ``text`` grants, sorted;
-    an exception stays with its licence (``gpl-2.0 with classpath``).  None if
-    no complete expression stands there."""
-    values: list[frozenset[str]] = []
+def evaluate(text: str, accepted: frozenset[str] = PERMISSIVE) -> tuple[tuple[str, ...], bool] | None:
+    """Evaluate the expression at the start of ``text``: the licences it names,
+    sorted, and whether the ``accepted`` ones are enough to use the work.  Either
+    side of ``or`` will do; ``and`` needs both.  An exception stays with its licence
+    (``gpl-2.0 with classpath``), which must be accepted itself.  None if no
+    complete expression stands there."""
+    values: list[tuple[frozenset[str], bool]] = []
     operators: list[str] = []
 
     def apply() -> None:
-        operator, right, left = operators.pop(), values.pop(), values.pop()
-        values.append(frozenset(f"{a} with {b}" for a in left for b in right) if operator == "with"
-                      else left | right)
+        operator, (right, right_fits), (left, left_fits) = operators.pop(), values.pop(), values.pop()
+        if operator == "with":
+            exception = " or ".join(sorted(right))
+            values.append((frozenset(f"{licence} with {exception}" for licence in left), left_fits))
+        else:
+            fits = left_fits and right_fits if operator == "and" else left_fits or right_fits
+            values.append((left | right, fits))
 
     operand_next = True
     for token in TOKEN.findall(text):
@@ -78,7 +87,7 @@ def evaluate(text: str) -> tuple[str, ...] | None:
             elif word in BINDS or word == ")":
                 return None
             else:
-                values.append(frozenset([word]))
+                values.append((frozenset([word]), word in accepted))
                 operand_next = False
         elif word in BINDS:
             while operators and BINDS.get(operators[-1], 0) >= BINDS[word]:
@@ -95,10 +104,11 @@ def evaluate(text: str) -> tuple[str, ...] | None:
         return None
     while operators:
         apply()
-    return tuple(sorted(values[0]))
+    names, fits = values[0]
+    return tuple(sorted(names)), fits
 
 
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
+def scan(text: str | None, automaton: ahocorasick.Automaton, accepted: frozenset[str] = PERMISSIVE) -> tuple:
     """One row of ``RESULT`` for a text.
 
     The score is 1 when an identifier tag holds a valid expression; else each
@@ -120,30 +130,33 @@ def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
         else:
             labels.add(label)
     base = {label for _, label in places}
-    expressions = []
+    expressions, usable = [], None
     if tagged:
         for match in EXPRESSION.finditer(text):
-            granted = evaluate(match[1])
-            if granted:
+            result = evaluate(match[1], accepted)
+            if result:
                 expressions.append(" ".join(match[1].split()))
-                labels.update(granted)
+                labels.update(result[0])
+                usable = result[1] and usable is not False
     starts = [at for at, _ in places]
     return (len(words), len(places), min(starts, default=None), max(starts, default=None),
-            ",".join(sorted(base)), ",".join(sorted(base | labels)), expressions,
+            ",".join(sorted(base)), ",".join(sorted(base | labels)), expressions, usable,
             1.0 if expressions else 1 - 0.5 ** seen)
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", out: str = "license") -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", out: str = "license",
+                  accepted: frozenset[str] = PERMISSIVE) -> DataFrame:
     """Add the struct ``out`` to each row: number of words, places of the base
     phrases and the first and last of them (words from 0, NULL without any),
     labels of the base phrases and of all finds, valid identifier expressions,
-    and a score.  A NULL text has no words; rows and other columns are kept."""
+    whether the ``accepted`` licences (in lower case) satisfy all of these (NULL
+    without any), and a score.  A NULL text has no words; rows and other columns are kept."""
     @F.pandas_udf(RESULT)
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = _automaton()
         names = [c.split()[0] for c in RESULT.split(", ")]
         for texts in batches:
-            rows = pd.DataFrame([scan(t, automaton) for t in texts], columns=names)
+            rows = pd.DataFrame([scan(t, automaton, accepted) for t in texts], columns=names)
             yield rows.astype({"first_word": "Int64", "last_word": "Int64"})
 
     return docs.withColumn(out, found(F.col(text)))

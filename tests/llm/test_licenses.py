@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -33,18 +34,41 @@ def test_base_phrases_match_a_plain_search(documents):
         assert 0 <= got[i]["score"] <= 1 and (got[i]["score"] > 0) == bool(got[i]["labels"])
 
 
-@pytest.mark.parametrize("text, licences", [
-    ("MIT", ("mit",)),
-    ("MIT OR Apache-2.0 */", ("apache-2.0", "mit")),
+@pytest.mark.parametrize("text, result", [
+    ("MIT", (("mit",), True)),
+    ("MIT OR GPL-2.0 */", (("gpl-2.0", "mit"), True)),
+    ("MIT AND GPL-2.0", (("gpl-2.0", "mit"), False)),
+    ("GPL-2.0 AND ISC OR MIT", (("gpl-2.0", "isc", "mit"), True)),
+    ("GPL-2.0 AND (ISC OR MIT)", (("gpl-2.0", "isc", "mit"), False)),
     ("(GPL-2.0-only WITH Classpath-exception-2.0) AND (MIT OR ISC)",
-     ("gpl-2.0-only with classpath-exception-2.0", "isc", "mit")),
+     (("gpl-2.0-only with classpath-exception-2.0", "isc", "mit"), False)),
+    ("Apache-2.0 WITH LLVM-exception", (("apache-2.0 with llvm-exception",), True)),
     ("MIT OR", None), ("(MIT", None), ("", None), (") MIT", None),
 ])
-def test_expressions(text, licences):
-    assert evaluate(text) == licences
+def test_expressions(text, result):
+    assert evaluate(text) == result
+
+
+def test_expressions_mean_what_python_makes_of_them():
+    rng = random.Random(5)
+
+    def expression(depth):
+        if not depth or rng.random() < 0.2:
+            return rng.choice(["MIT", "ISC", "GPL-2.0", "MPL-2.0"])
+        inner = f"{expression(depth - 1)} {rng.choice(['AND', 'OR'])} {expression(depth - 1)}"
+        return f"({inner})" if rng.random() < 0.5 else inner
+
+    for _ in range(500):
+        text = expression(4)
+        plain = re.sub(r"[A-Z]+-2\.0", "False", re.sub("MIT|ISC", "True", text))
+        assert evaluate(text)[1] == eval(plain.replace("AND", "and").replace("OR", "or")), text
 
 
 def test_tags_are_read(documents):
     row = scan_licenses(documents(["// SPDX-License-Identifier: MIT OR ISC\nint x;"])).first()["license"]
     assert row["labels"] == "isc,mit" and row["score"] == 1 and row["expressions"] == ["MIT OR ISC"]
+    assert row["usable"] is True
+    two = "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-2.0\nSPDX-License-Identifier: ISC"
+    rows = scan_licenses(documents([two, "MIT license"])).orderBy("doc_id").collect()
+    assert [r["license"]["usable"] for r in rows] == [False, None]
     assert scan_licenses(documents([]).limit(0)).count() == 0
