@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from consentry.operators.commands import output_for
 from consentry.operators.quality import normalised
 from consentry.schemas import REGISTRY_TABLES, UNIQUE_KEYS, key_column
-from consentry.sources.registry import Registry, table_path
+from consentry.sources.registry import Registry, table_path, write_parquet
 
 
 def holders(stored: DataFrame, rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
@@ -64,23 +64,24 @@ def load_new_rows(stored: Registry, arriving: Registry, append_to: str | None =
     new row is refused if another row, stored or new, has its value in a unique
     column; of two new rows that clash, both are refused.  '' counts as NULL.
 
-    Accepted rows are written to ``accepted/<table>`` and refused ones, with the
-    reason, to ``refused/<table>`` in the job's folder.  ``append_to`` names the
-    folder of the stored tables, if the accepted rows are to be added there.
+    All new rows are written to ``judged/<table>`` in the job's folder, accepted
+    ones under ``refused=false`` and the others, with the reason, under
+    ``refused=true``.  ``append_to`` names the folder of the stored tables, if the
+    accepted rows are to be added there.
     """
     out = output_for(stored, "load_new_rows", out_dir)
-    results = []
-    for table in REGISTRY_TABLES:
-        key, before = key_column(table), normalised(stored, table)
-        new = out.write(f"new/{table}", not_stored(before, normalised(arriving, table), key))
-        clashes = out.write(f"clashes/{table}", key_clashes(before, new, table))
-        reasons = clashes.groupBy("row_key").agg(
-            F.concat(F.array_join(F.sort_array(F.collect_set("key_column")), ", "), F.lit(" already taken"))
-            .alias("reason"))
-        judged = new.join(reasons, F.col(key) == F.col("row_key"), "left").drop("row_key")
-        out.write(f"refused/{table}", judged.where("reason IS NOT NULL"))
-        accepted = out.write(f"accepted/{table}", judged.where("reason IS NULL").drop("reason"))
+    before = {t: normalised(stored, t) for t in REGISTRY_TABLES}
+    new = {t: out.write(f"new/{t}", not_stored(before[t], normalised(arriving, t), key_column(t)))
+           for t in REGISTRY_TABLES}
+    clashes = out.write("clashes", reduce(DataFrame.unionByName, (
+        key_clashes(before[t], new[t], t) for t in REGISTRY_TABLES)))
+    reasons = clashes.groupBy("table_name", "row_key").agg(
+        F.concat(F.array_join(F.sort_array(F.collect_set("key_column")), ", "), F.lit(" already taken")).alias("reason"))
+    for table, rows in new.items():
+        why = reasons.where(F.col("table_name") == table).drop("table_name")
+        judged = (rows.join(why, F.col(key_column(table)) == F.col("row_key"), "left").drop("row_key")
+                  .withColumn("refused", F.col("reason").isNotNull()))
+        write_parquet(judged, f"{out.folder}/judged/{table}", ["refused"])
         if append_to:
-            accepted.write.mode("append").parquet(table_path(append_to, table))
-        results.append(clashes)
-    return reduce(DataFrame.unionByName, results)
+            judged.where("NOT refused").select(*rows.columns).write.mode("append").parquet(table_path(append_to, table))
+    return clashes

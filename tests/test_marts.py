@@ -23,7 +23,7 @@ def test_reach_is_near_the_exact_count(spark, name, first, last):
              .join(reg.digital_ids.select("digital_id", "citizen_id"), "digital_id", "left")
              .groupBy("entity_id").agg(F.count("*").alias("requests"), F.countDistinct("citizen_id").alias("citizens"))
              .collect()}
-    got = marts.entity_reach(reg, first, last).collect()
+    got = marts.entity_reach(reg, first_day=first, last_day=last).collect()
     assert {r.entity_id for r in got} == set(exact)
     for r in got:
         assert r.requests == exact[r.entity_id].requests
