@@ -116,11 +116,12 @@ def as_trees(conversations: DataFrame) -> DataFrame:
     """Messages of plain conversations, each answering the one before it.
 
     Rows go by turn (those without one last), then role and text, so repeated
-    turns have a defined place."""
+    turns have a defined place.  The tree is a struct around conv_id, which is
+    never NULL itself: rows without a conversation form one of their own."""
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     node = F.row_number().over(order)
     return (conversations.select("conv_id", "role", "text", node.alias("node"))
-            .select(F.col("conv_id").alias("tree"), "node", (F.col("node") - 1).alias("parent"),
+            .select(F.struct("conv_id").alias("tree"), "node", (F.col("node") - 1).alias("parent"),
                     F.lit(0.0).alias("score"), "role", "text"))
 
 
@@ -134,7 +135,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s["trained"]),
                                        lambda s: unescape(s["text"])), "")
     return (done.withColumn("turns", turns).withColumn("learned", learned)
-            .select(F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+            .select(F.col("tree.conv_id"), F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"),
                     F.sha2("learned", 256).alias("loss_sha256"),
