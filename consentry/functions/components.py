@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from consentry.sources.registry import stored
+from consentry.sources.registry import join_side, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,16 +21,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stored(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
-    while not links.isEmpty():
+    while rows := links.count():
         # a > b on every edge
         both = links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         around = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         upward = links.select(F.col("b").alias("a"), F.col("a").alias("up"))
-        large = (upward.join(around, "a").select(F.col("up").alias("a"), F.col("low").alias("b"))
+        large = (join_side(upward, rows).join(around, "a").select(F.col("up").alias("a"), F.col("low").alias("b"))
                  .distinct())
         large = stored(large, "links")
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
+        small = join_side(large, rows).join(low, "a")
         links = stored(small.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
                                     .alias("a"), F.col("low").alias("b")).where("a <> b").distinct(), "links")
         now = links.agg(F.count("a"), F.sum(F.col("b").cast("decimal(38,0)")),

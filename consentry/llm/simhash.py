@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from consentry.functions.components import connected_components
-from consentry.llm.storage import in_small_batches, stored, table
+from consentry.llm.storage import in_small_batches, join_side, stored, table
 
 SHINGLE_WORDS = 3
 DISTANCE = 2
@@ -120,8 +120,10 @@ def close_fingerprints(prints: DataFrame, distance: int = DISTANCE, crowded: int
     variants = _variants(prints.repartition(tasks, "fingerprint"), distance)
     busy = stored(variants.groupBy("bit", "rest").count().where(F.col("count") > crowded)
                   .select("bit", "rest"), "crowded-keys")
-    if busy.isEmpty():
+    crowds = busy.count()
+    if not crowds:
         return _verified(variants, ["bit", "rest"], distance).distinct()
+    busy = join_side(busy, crowds)
     calm = variants.join(busy, ["bit", "rest"], "left_anti")
     full = _with_equal_pieces(variants.join(busy, ["bit", "rest"]), distance)
     return (_verified(calm, ["bit", "rest"], distance)
@@ -141,12 +143,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     prints = stored(fingerprints(in_small_batches(docs), key, text, words_each), "fingerprints")
     smallest = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    rows = smallest.count()
     parts = connected_components(close_fingerprints(smallest.select("fingerprint"), distance))
-    reached = (smallest.join(parts, F.col("fingerprint") == F.col("node"), "left")
+    reached = (join_side(smallest, rows).join(parts, F.col("fingerprint") == F.col("node"), "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     lowest = reached.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = stored(reached.join(lowest, "component").select("fingerprint", "component_id"), "groups")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = stored(join_side(reached, rows).join(lowest, "component").select("fingerprint", "component_id"), "groups")
+    return prints.join(join_side(groups, rows), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",

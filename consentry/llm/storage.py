@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from consentry.sources.registry import fresh_folder, stored
+from consentry.sources.registry import fresh_folder, join_side, stored
 
-__all__ = ["fresh_folder", "in_small_batches", "stored", "table"]
+__all__ = ["fresh_folder", "in_small_batches", "join_side", "stored", "table"]
 
 TEXTS_AT_ONCE = 1000
 

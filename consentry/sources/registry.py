@@ -21,6 +21,9 @@ from pyspark.sql.types import StringType
 from consentry.schemas import SCHEMAS
 
 
+MOST_BROADCAST_ROWS = 100_000
+
+
 class Registry:
     """Lazily opened registry tables.
 
@@ -113,6 +116,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_side(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` as one side of a join between tables of up to ``rows`` rows.
+
+    Spark takes the size of a table's files for its size in memory.  Files of
+    well compressed numbers, or a few rows that a plan multiplies, can thus fill
+    the driver when they are broadcast, so longer tables are sorted and merged.
+    """
+    return df.hint("merge") if rows > MOST_BROADCAST_ROWS else df
+
+
 def registry_job(fn):
     """Let a job take either a ``Registry`` or ``(spark, data_dir)``."""
 
