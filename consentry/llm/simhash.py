@@ -104,7 +104,8 @@ def _verified(keyed: DataFrame, keys: list[str], distance: int) -> DataFrame:
     on = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (apart <= distance)
     for key in keys:
         on = on & (F.col(f"a.{key}") == F.col(f"b.{key}"))
-    return a.join(b, on).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    # Spark does not see that each fingerprint has become many rows, and would broadcast them.
+    return a.join(b.hint("merge"), on).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
 def close_fingerprints(prints: DataFrame, distance: int = DISTANCE, crowded: int = CROWDED) -> DataFrame:

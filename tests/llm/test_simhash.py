@@ -74,3 +74,13 @@ def test_rows_without_keys_repeated_rows_and_empty_tables(spark, documents):
     kept = keep_one_of_each_group(df)
     assert kept.columns == df.columns and kept.where(F.col("doc_id") == 7).count() == 1
     assert near_duplicate_groups(documents([]).limit(0)).count() == 0
+
+
+def test_many_fingerprints_are_not_broadcast(spark):
+    # 5,000 fingerprints are small files, but 320,000 rows once each stands under 64 keys.
+    df = spark.range(5000).select(F.expr("xxhash64(id div 2) ^ (id % 2)").alias("fingerprint"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1m")
+    try:
+        assert close_fingerprints(df).count() == 2500
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
