@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def _planes(values: np.ndarray, first: int = 0, last: int = 8) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, first:last].T).tobytes()
 
 
-def _from_planes(data: bytes, count: int, kind: type) -> np.ndarray:
+def _from_planes(data: bytes | pa.Buffer, count: int, kind: type) -> np.ndarray:
     out = np.zeros((count, 8), np.uint8)
     out[:, :len(data) // max(count, 1)] = np.frombuffer(data, np.uint8).reshape(-1, count).T
     return out.view(kind).ravel()
@@ -123,9 +124,12 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], a
           buckets: int, lowest: int) -> Iterator[tuple]:
     """Rows of ``DEALT`` for some texts: strings that already repeat among them,
     marked by missing hashes, and each distinct string once for the bucket that
-    its anchor names, with its hash from byte ``lowest`` on."""
+    its anchor names, with its hash from byte ``lowest`` on.  The lists are
+    emptied once they are joined, so that nothing is held twice."""
     text = np.repeat(np.arange(len(keys)), [len(s) for s in starts])
     start, value = np.concatenate(starts), np.concatenate(hashes)
+    starts.clear()
+    hashes.clear()
     order = np.argsort(value, kind="stable")
     ranked = value[order]
     equal = ranked[1:] == ranked[:-1]
@@ -133,6 +137,7 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], a
     repeated, first = np.zeros(len(value), bool), np.ones(len(value), bool)
     repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
     first[order[1:][equal]] = False
+    del order, equal
     names = np.array(keys, np.int64)
 
     def row(bucket: int, some: np.ndarray, known: bool) -> tuple:
@@ -148,7 +153,9 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], a
         yield row(int(value[some[0]] % np.uint64(buckets)), some, True)
     single = np.flatnonzero(first)
     anchor = mixed(np.concatenate(anchors)[single])
+    anchors.clear()
     bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    del anchor
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     for b in range(buckets):
@@ -156,23 +163,31 @@ def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], a
             yield row(b, single[order[cuts[b]:cuts[b + 1]]], False)
 
 
-def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Sort one bucket; the starts, text by text, of strings that occur twice."""
-    sizes = [int(np.frombuffer(c, np.int64).sum()) for c in bucket["counts"]]
-    values = [None if h is None else _from_planes(h, n, np.uint64) for h, n in zip(bucket["hashes"], sizes)]
-    ranked = np.concatenate([np.zeros(0, np.uint64), *(v for v in values if v is not None)])
+def _repeats(bucket: pa.Table) -> pa.Table:
+    """Sort one bucket; the starts, text by text, of strings that occur twice.
+
+    Only the sorted hashes are held beside the bucket, which is read in place."""
+    columns = [[v.as_buffer() for v in bucket[c]] for c in ("texts", "counts", "starts", "hashes")]
+    sizes = [int(np.frombuffer(c, np.int64).sum()) for c in columns[1]]
+    ranked = np.empty(sum(n for n, h in zip(sizes, columns[3]) if h is not None), np.uint64)
+    done = 0
+    for size, hashes in zip(sizes, columns[3]):
+        if hashes is not None:
+            ranked[done:done + size] = _from_planes(hashes, size, np.uint64)
+            done += size
     ranked.sort()
     twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
     del ranked
     keys, found = [], []
-    for texts, counts, starts, size, value in zip(bucket["texts"], bucket["counts"], bucket["starts"], sizes, values):
+    for texts, counts, starts, hashes, size in zip(*columns, sizes):
         names, counts = np.frombuffer(texts, np.int64), np.frombuffer(counts, np.int64)
         steps = _from_planes(starts, size, np.int64)
         start, firsts = np.cumsum(steps), np.cumsum(counts) - counts
         start -= np.repeat(start[firsts] - steps[firsts], counts)
-        if value is None:
+        if hashes is None:
             some = np.ones(len(start), bool)
         elif len(twice):
+            value = _from_planes(hashes, size, np.uint64)
             place = np.searchsorted(twice, value)
             some = twice[np.minimum(place, len(twice) - 1)] == value
         else:
@@ -183,7 +198,7 @@ def _repeats(bucket: pd.DataFrame) -> pd.DataFrame:
         for low, high in zip(cuts[:-1], cuts[1:]):
             keys.append(names[text[low]])
             found.append(_pack(start[low:high]))
-    return pd.DataFrame({"text_key": np.array(keys, np.int64), "starts": found})
+    return pa.table({"text_key": pa.array(keys, pa.int64()), "starts": pa.array(found, pa.binary())})
 
 
 def _packed_text(text: Column) -> Column:
@@ -280,7 +295,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, key: str = "doc_id", text:
 
     def repeats(rows: DataFrame, length: int, buckets: int) -> DataFrame:
         return (rows.mapInPandas(_dealing(length, size, buckets), DEALT)
-                .groupBy("bucket").applyInPandas(_repeats, REPEATED)
+                .groupBy("bucket").applyInArrow(_repeats, REPEATED)
                 .groupBy("text_key").agg(F.collect_set("starts").alias("found")))
 
     samples = repeats(docs.select(text_key, F.col(text).alias("text")), size - PERIOD + 1, 1 + total // SAMPLED_BYTES_PER_BUCKET)
