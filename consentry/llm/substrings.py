@@ -37,7 +37,7 @@ SIZE = 200
 # Every number from 0 to 132 is a difference of two of these, modulo 133.
 COVER, PERIOD = np.array([0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]), 133
 SAMPLED_BYTES_PER_BUCKET, BYTES_PER_BUCKET = 24 << 20, 6 << 20
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE, BYTES_SENT = 16 << 20, 4 << 20
 PIECE = 1 << 18
 ANCHOR = 16
 
@@ -120,47 +120,66 @@ def _unpack(packed) -> np.ndarray:
     return np.unique(np.concatenate(lists))
 
 
-def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], anchors: list[np.ndarray],
-          buckets: int, lowest: int) -> Iterator[tuple]:
-    """Rows of ``DEALT`` for some texts: strings that already repeat among them,
-    marked by missing hashes, and each distinct string once for the bucket that
-    its anchor names, with its hash from byte ``lowest`` on.  The lists are
-    emptied once they are joined, so that nothing is held twice."""
-    text = np.repeat(np.arange(len(keys)), [len(s) for s in starts])
-    start, value = np.concatenate(starts), np.concatenate(hashes)
-    starts.clear()
-    hashes.clear()
-    order = np.argsort(value, kind="stable")
-    ranked = value[order]
-    equal = ranked[1:] == ranked[:-1]
-    del ranked
-    repeated, first = np.zeros(len(value), bool), np.ones(len(value), bool)
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    first[order[1:][equal]] = False
-    del order, equal
-    names = np.array(keys, np.int64)
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts in one array; the list is emptied, so that nothing is held twice."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
 
-    def row(bucket: int, some: np.ndarray, known: bool) -> tuple:
-        texts, counts = np.unique(text[some], return_counts=True)
-        steps = np.diff(start[some], prepend=0).astype(np.int64)
-        firsts = np.cumsum(counts) - counts
-        steps[firsts] = start[some[firsts]]  # each text counts from its own beginning
-        return (bucket, names[texts].tobytes(), counts.astype(np.int64).tobytes(), _planes(steps),
-                None if known else _planes(value[some], lowest, lowest + 4 if lowest else 8))
-
-    if repeated.any():
-        some = np.flatnonzero(repeated)
-        yield row(int(value[some[0]] % np.uint64(buckets)), some, True)
-    single = np.flatnonzero(first)
-    anchor = mixed(np.concatenate(anchors)[single])
-    anchors.clear()
-    bucket = ((anchor >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    del anchor
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    for b in range(buckets):
-        if cuts[b] < cuts[b + 1]:
-            yield row(b, single[order[cuts[b]:cuts[b + 1]]], False)
+def _deal(keys: list[int], starts: list[np.ndarray], hashes: list[np.ndarray], homes: list[np.ndarray],
+          lowest: int) -> Iterator[tuple]:
+    """Rows of ``DEALT`` for some texts: each distinct string once for its bucket,
+    with its hash from byte ``lowest`` on, and strings that already repeat among
+    the texts, marked by missing hashes.
+
+    Equal strings have one bucket, so each bucket is settled by itself.  No row
+    holds more than ``PIECE`` strings, since rows are copied whole several times."""
+    names = np.array(keys, np.int64)
+    text = np.repeat(np.arange(len(keys), dtype=np.int32), [len(s) for s in starts])
+    start, value, bucket = _joined(starts), _joined(hashes), _joined(homes)
+    order = np.argsort(bucket, kind="stable").astype(np.int32)
+    bucket = bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+    repeated = np.zeros(len(value), bool)
+
+    def rows(strings: np.ndarray, home: int | None = None) -> Iterator[tuple]:
+        for low in range(0, len(strings), PIECE):
+            some = strings[low:low + PIECE]
+            texts, counts = np.unique(text[some], return_counts=True)
+            steps = np.diff(start[some], prepend=0).astype(np.int64)
+            firsts = np.cumsum(counts) - counts
+            steps[firsts] = start[some[firsts]]  # each text counts from its own beginning
+            packed = names[texts].tobytes(), counts.astype(np.int64).tobytes(), _planes(steps)
+            if home is None:  # settled, so any bucket will do
+                yield int(bucket[value[some[0]] % np.uint64(len(bucket))]), *packed, None
+            else:
+                yield home, *packed, _planes(value[some], lowest, lowest + 4 if lowest else 8)
+
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        some = order[low:high]
+        ranks = np.argsort(value[some], kind="stable")
+        ranked = value[some[ranks]]
+        equal = ranked[1:] == ranked[:-1]
+        first = np.ones(len(some), bool)
+        first[ranks[1:][equal]] = False
+        repeated[some[ranks[1:][equal]]] = repeated[some[ranks[:-1][equal]]] = True
+        yield from rows(some[first], int(bucket[low]))
+    yield from rows(np.flatnonzero(repeated))
+
+
+def _frames(rows: Iterator[tuple]) -> Iterator[pd.DataFrame]:
+    """Rows of ``DEALT`` in tables of a few MB."""
+    names = [c.split()[0] for c in DEALT.split(", ")]
+    some, held = [], 0
+    for row in rows:
+        some.append(row)
+        held += sum(len(c) for c in row[1:] if c is not None)
+        if held > BYTES_SENT:
+            yield pd.DataFrame(some, columns=names)
+            some, held = [], 0
+    if some:
+        yield pd.DataFrame(some, columns=names)
 
 
 def _repeats(bucket: pa.Table) -> pa.Table:
@@ -222,8 +241,7 @@ def _dealing(length: int, size: int, buckets: int):
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashed = Hasher(length)
         runs = Hasher(ANCHOR)
-        keys, starts, hashes, anchors, held, lowest = [], [], [], [], 0, 3
-        names = [c.split()[0] for c in DEALT.split(", ")]
+        keys, starts, hashes, homes, held, lowest = [], [], [], [], 0, 3
         for batch in batches:
             near = [None] * len(batch)
             if "near" in batch:
@@ -244,16 +262,17 @@ def _dealing(length: int, size: int, buckets: int):
                 if not len(some):
                     continue
                 keys.append(key)
-                starts.append(np.arange(len(some)) if around is None else some)
+                starts.append((np.arange(len(some)) if around is None else some).astype(np.int32))
                 hashes.append(hashed(raw, some))
                 every = runs(raw, np.arange(len(raw) - ANCHOR + 1))
-                anchors.append(_least_within(every, length - ANCHOR + 1)[some])
+                anchors = mixed(_least_within(every, length - ANCHOR + 1)[some])
+                homes.append((((anchors >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32))
                 held += 8 * len(some)
                 if held > BYTES_AT_ONCE:
-                    yield pd.DataFrame(_deal(keys, starts, hashes, anchors, buckets, lowest), columns=names)
-                    keys, starts, hashes, anchors, held = [], [], [], [], 0
+                    yield from _frames(_deal(keys, starts, hashes, homes, lowest))
+                    keys, held = [], 0
         if keys:
-            yield pd.DataFrame(_deal(keys, starts, hashes, anchors, buckets, lowest), columns=names)
+            yield from _frames(_deal(keys, starts, hashes, homes, lowest))
 
     return deal
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+
 from consentry.llm import substrings
 from consentry.llm.substrings import remove_repeats
 
@@ -51,3 +55,20 @@ def test_long_texts_rows_without_keys_and_empty_tables(documents):
     spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in got}
     assert spans == {None: [(299_000, 300_000)], 2 ** 60 + 1: [(0, 1000)], 3: []}
     assert remove_repeats(documents([]).limit(0)).count() == 0
+
+
+def test_dealing_sends_small_tables_and_holds_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 2000, np.uint8).tobytes().decode() for _ in range(8000)]
+    docs = pd.DataFrame({"text_key": range(8000), "text": texts})
+    batches = (docs[low:low + 1000] for low in range(0, 8000, 1000))
+    tracemalloc.start()
+    sent = strings = 0
+    for table in substrings._dealing(68, 200, 20)(batches):
+        sent = max(sent, sum(table[c].map(len).sum() for c in ("texts", "counts", "starts", "hashes")))
+        strings += table["hashes"].map(len).sum() // 4
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert strings == 8000 * len(substrings._sampled(200, 2000 - 68 + 1))
+    assert sent < 10 << 20
+    assert peak < 70 << 20
