load_new_rows: read the arriving batch and the stored tables once

Symptom: load_new_rows computed the arriving batch three times, searched the stored tables twice for the same keys and ran out of driver memory (1508 MB of 1500) on 0.01 GB.
Evidence: on 0.11 GB, Spark's event log shows 25.8 million rows read, 516 MB shuffled and 225 jobs; each full batch was made distinct just to find its least and greatest key.
Fix: The batch is written once, with its ends found on the way, and stored rows with its keys are kept for both the comparison and the key check. Equal rows meet in one group instead of a join over all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1518 -> 1232 s, shuffle 4.81 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.87 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 521 -> 320 MB; at 6 GB of input CPU 4588 -> 3936 s, shuffle 31.60 -> 16.45 GB, spill 1.78 -> 0.90 GB, read 39.60 -> 29.20 GB, longest task 17 -> 31 s, peak JVM execution memory of a task 942 -> 885 MB; with hot keys, at 1 GB of input CPU 1600 -> 1297 s, shuffle 4.80 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.85 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 521 -> 320 MB.

@@ -4,51 +4,63 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from consentry.operators.commands import output_for
+from consentry.operators.commands import JobOutput, output_for
 from consentry.operators.quality import normalised
 from consentry.schemas import REGISTRY_TABLES, UNIQUE_KEYS, key_column
 from consentry.sources.registry import Registry, table_path, write_parquet
 
+Ends = dict[str, str | None]
 
-def holders(stored: DataFrame, rows: DataFrame, columns: list[str]) -> dict[str, DataFrame]:
-    """For each column, the stored rows whose value occurs in ``rows``.
+
+def write_with_ends(out: JobOutput, name: str, rows: DataFrame, columns: list[str]) -> tuple[DataFrame, Ends]:
+    """Write ``rows`` and read them back, with the least and greatest value of
+    ``columns`` as text, found while the rows are written."""
+    seen = Observation()
+    written = out.write(name, rows.observe(seen, *(
+        end(c).cast("string").alias(f"{end.__name__}_{c}") for c in columns for end in (F.min, F.max))))
+    return written, seen.get
+
+
+def holders(stored: DataFrame, rows: DataFrame, column: str, ends: Ends) -> DataFrame:
+    """The stored rows whose value in ``column`` occurs in ``rows``.
 
     The least and greatest arriving values reach the scan, which passes over all
     other parts of a table sorted by that column.  The few arriving values are
     then the small side of a join, so the stored table need not be shuffled.
     """
-    ends = rows.agg(*(end(c).alias(f"{end.__name__}_{c}") for c in columns for end in (F.min, F.max))).first()
-
-    def bound(name: str, column: str) -> Column:
-        value = ends[f"{name}_{column}"]
-        return F.lit(None if value is None else str(value)).cast(stored.schema[column].dataType)
+    least, greatest = (F.lit(ends[f"{end}_{column}"]).cast(stored.schema[column].dataType) for end in ("min", "max"))
+    return (stored.where(F.col(column).between(least, greatest))
+            .join(rows.select(column).distinct(), column, "left_semi"))
 
-    return {c: stored.where(F.col(c).between(bound("min", c), bound("max", c)))
-            .join(rows.select(c).distinct(), c, "left_semi") for c in columns}
 
+def not_stored(known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The distinct arriving rows that are not among the ``known`` stored ones,
+    column by column.  Equal rows meet in one group, NULLs included."""
+    both = (arriving.withColumn("is_stored", F.lit(False))
+            .unionByName(known.withColumn("is_stored", F.lit(True))))
+    return (both.groupBy(*arriving.columns).agg(F.bool_or("is_stored").alias("is_stored"))
+            .where("NOT is_stored").drop("is_stored"))
 
-def not_stored(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
-    """The distinct arriving rows that are not stored already, column by column."""
-    rows = arriving.distinct()
-    known = holders(stored, rows, [key])[key].alias("known")
-    same = reduce(Column.__and__, (F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in rows.columns))
-    return rows.alias("new").join(known, same, "left_anti")
 
-
-def key_clashes(stored: DataFrame, new: DataFrame, table: str) -> DataFrame:
+def key_clashes(stored: DataFrame, known: DataFrame, new: DataFrame, ends: Ends, table: str) -> DataFrame:
     """(table_name, row_key, key_column, stored_rows, new_rows) for each new row
-    and unique column whose value another stored or new row holds."""
+    and unique column whose value another stored or new row holds.
+
+    ``known`` are the distinct stored rows that have the key of an arriving row.
+    """
     key = key_column(table)
     parts = []
-    for column, held in holders(stored, new, UNIQUE_KEYS[table]).items():
-        row = F.struct(*held.columns) if column == key else F.col(key)
-        taken = held.groupBy(column).agg(F.countDistinct(row).alias("stored_rows"))
-        rivals = new.groupBy(column).agg((F.count("*") - 1).alias("new_rows"))
-        clashing = (rivals.join(taken, column, "left").fillna(0, ["stored_rows"])
-                    .where("stored_rows > 0 OR new_rows > 0").withColumnRenamed(column, "value"))
+    for column in UNIQUE_KEYS[table]:
+        held = known if column == key else (
+            holders(stored, new, column, ends).where(F.col(key).isNotNull()).select(key, column).distinct())
+        values = (new.select(F.col(column).alias("value"), F.lit(False).alias("is_stored"))
+                  .unionByName(held.select(F.col(column).alias("value"), F.lit(True).alias("is_stored"))))
+        clashing = (values.groupBy("value").agg(F.count_if("is_stored").alias("stored_rows"),
+                                                (F.count_if(~F.col("is_stored")) - 1).alias("new_rows"))
+                    .where("new_rows > 0 OR new_rows = 0 AND stored_rows > 0"))
         parts.append(new.select(F.col(key).cast("long").alias("row_key"), F.col(column).alias("value"))
                      .join(clashing, "value")
                      .select(F.lit(table).alias("table_name"), "row_key", F.lit(column).alias("key_column"),
@@ -70,11 +82,15 @@ def load_new_rows(stored: Registry, arriving: Registry, append_to: str | None =
     accepted rows are to be added there.
     """
     out = output_for(stored, "load_new_rows", out_dir)
-    before = {t: normalised(stored, t) for t in REGISTRY_TABLES}
-    new = {t: out.write(f"new/{t}", not_stored(before[t], normalised(arriving, t), key_column(t)))
-           for t in REGISTRY_TABLES}
-    clashes = out.write("clashes", reduce(DataFrame.unionByName, (
-        key_clashes(before[t], new[t], t) for t in REGISTRY_TABLES)))
+    new, clashes = {}, []
+    for table in REGISTRY_TABLES:
+        key, before = key_column(table), normalised(stored, table)
+        # The batch is read once, and the stored rows with its keys are found once.
+        batch, ends = write_with_ends(out, f"arriving/{table}", normalised(arriving, table), [key])
+        known = out.write(f"known/{table}", holders(before, batch, key, ends).distinct())
+        new[table], ends = write_with_ends(out, f"new/{table}", not_stored(known, batch), UNIQUE_KEYS[table])
+        clashes.append(key_clashes(before, known, new[table], ends, table))
+    clashes = out.write("clashes", reduce(DataFrame.unionByName, clashes))
     reasons = clashes.groupBy("table_name", "row_key").agg(
         F.concat(F.array_join(F.sort_array(F.collect_set("key_column")), ", "), F.lit(" already taken")).alias("reason"))
     for table, rows in new.items():

@@ -15,3 +15,15 @@ def registry(spark, **tables) -> Registry:
         frames[name] = spark.createDataFrame(rows, schema)
     assert not tables, f"unknown tables {list(tables)}"
     return Registry(spark, frames=frames)
+
+
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them jobs have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInPandas(count, rows.schema), counter
