load_registry_extracts: find duplicate keys without comparing full rows again

Symptom: load_registry_extracts read 20.6 million rows for 0.11 GB of extracts, about eight times its input, and ran out of driver memory (1517 MB of 1500) when run several times in one session.
Evidence: the search for duplicate keys shuffled whole tables to compare full rows, though the load had already removed repeated rows; accepted rows were read back only to be counted.
Fix: On rows known to be distinct, the search counts rows per value and reads only key columns. Accepted rows are counted while they are written.
Effect: at 1 GB of input CPU 1651 -> 1416 s, shuffle 5.85 -> 2.98 GB, spill 0.13 -> 0.28 GB, read 5.83 -> 4.12 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 539 -> 705 MB; at 6 GB of input CPU 5729 -> 4847 s, shuffle 35.96 -> 18.70 GB, spill 0.71 -> 1.63 GB, read 35.14 -> 24.78 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 604 -> 822 MB; with hot keys, at 1 GB of input CPU 1623 -> 1390 s, shuffle 5.82 -> 2.97 GB, spill 0.06 -> 0.28 GB, read 5.83 -> 4.12 GB, longest task 14 -> 26 s, peak JVM execution memory of a task 789 -> 973 MB.

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -73,23 +73,30 @@ def broken_rules(df: DataFrame, table: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "row_key", "rule"))
 
 
-def duplicate_key_rows(df: DataFrame, table: str) -> DataFrame:
+def duplicate_key_rows(df: DataFrame, table: str, distinct: bool = False) -> DataFrame:
     """(table_name, key_column, key_value, row_count, row_key) for every distinct
-    row that holds a key value also held by another, different row."""
+    row that holds a key value also held by another, different row.
+
+    ``distinct`` says that no row of ``df`` repeats.  Rows per value then are
+    different rows, so only key columns are read, and a repeated primary key is
+    listed once.
+    """
     key = key_column(table)
     parts = []
     for col in UNIQUE_KEYS.get(table, []):
         holders = df.where(F.col(col).isNotNull())
         # Cheap pass: values seen on more than one row (copies included).
-        suspects = (holders.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(col))
-        # Exact pass, on suspect rows only: distinct rows per value, counted by
-        # a partial aggregate and joined back (a join on a hot value can be
-        # split by adaptive execution; a window over it could not).
-        rows = holders.join(suspects, col, "left_semi").dropDuplicates()
-        per_value = rows.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
-        counted = rows.join(per_value, col, "inner")
-        parts.append(counted.where(F.col("row_count") > 1).select(
+        repeated = holders.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).where("row_count > 1")
+        if distinct:
+            counted = repeated if col == key else holders.select(key, col).join(repeated, col)
+        else:
+            # Exact pass, on suspect rows only: distinct rows per value, counted by
+            # a partial aggregate and joined back (a join on a hot value can be
+            # split by adaptive execution; a window over it could not).
+            rows = holders.join(repeated.select(col), col, "left_semi").dropDuplicates()
+            per_value = rows.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
+            counted = rows.join(per_value, col, "inner").where("row_count > 1")
+        parts.append(counted.select(
             F.lit(table).alias("table_name"), F.lit(col).alias("key_column"),
             F.col(col).cast("string").alias("key_value"),
             F.col("row_count").cast("long").alias("row_count"),
@@ -144,9 +151,10 @@ def check_foreign_keys(reg: Registry) -> DataFrame:
 
 
 def quarantine_rules(reg: Registry, tables: dict[str, DataFrame]) -> DataFrame:
-    """Every broken rule of every row: row rules, duplicates and orphans."""
+    """Every broken rule of every row: row rules, duplicates and orphans.
+    No row of ``tables`` may repeat."""
     row = [broken_rules(tables[t], t) for t in REGISTRY_TABLES]
-    dup = [duplicate_key_rows(tables[t], t).select(
+    dup = [duplicate_key_rows(tables[t], t, distinct=True).select(
         "table_name", "row_key", F.concat(F.col("key_column"), F.lit(":duplicate")).alias("rule"))
         for t in REGISTRY_TABLES]
     orphans = orphan_rows(reg, tables).select(
@@ -159,7 +167,7 @@ def load_extracts(reg: Registry, out_dir: str) -> dict:
     and the quarantine under ``out_dir``.
 
     Returns the written paths and, per table, the accepted and quarantined
-    row counts (read from the written files, which also cuts the lineage).
+    row counts (accepted rows are counted while they are written).
     """
     spark = reg.spark
     # Normalise and de-duplicate each table once; every check below reads the
@@ -176,9 +184,10 @@ def load_extracts(reg: Registry, out_dir: str) -> dict:
         key = key_column(t)
         bad_keys = (quarantine.where(F.col("table_name") == t)
                     .select(F.col("row_key").alias(key)).distinct())
-        accepted = tables[t].join(bad_keys, key, "left_anti")
+        seen = Observation()
+        accepted = tables[t].join(bad_keys, key, "left_anti").observe(seen, F.count(F.lit(1)).alias("rows"))
         paths[t] = write_parquet(accepted, f"{out_dir}/accepted/{t}")
-        counts[t] = spark.read.parquet(paths[t]).count()
+        counts[t] = seen.get["rows"]
     per_table = quarantine.groupBy("table_name").agg(
         F.countDistinct("row_key").alias("quarantined"))
     for row in per_table.collect():  # at most ten rows
